@@ -32,12 +32,13 @@ def decode_trade_messages(messages: DataFrame) -> DataFrame:
     ``price`` and ``qty`` accept JSON numbers and numeric strings, ``ts`` only integers; symbol
     and side are kept as written.
     """
-    return _typed_trades(messages).select(
+    return typed_trades(messages).select(
         "partition_id", "msg_offset", "msg_ts", "symbol", "ts", "price", "qty", "side"
     )
 
 
-def _typed_trades(messages: DataFrame) -> DataFrame:
+def typed_trades(messages: DataFrame) -> DataFrame:
+    """The records with ``is_object`` and the typed trade fields added."""
     parsed = messages.select("*", parse_trade_value("value").alias("_j"))
     obj = F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT_COLUMN}").isNull()
     return parsed.select(
@@ -56,7 +57,7 @@ def trade_events(messages: DataFrame) -> DataFrame:
 
     Re-sent copies stay separate trades. Works on batch and streaming input alike.
     """
-    decoded = _typed_trades(messages).where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
+    decoded = typed_trades(messages).where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
     return decoded.select(
         "partition_id",
         "msg_offset",
