@@ -78,6 +78,10 @@ class KeyedTable:
         return v
 
     # -- reading ---------------------------------------------------------------------------
+    def version_rows(self, version: int) -> DataFrame:
+        """The rows written by one merge, as stored."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{VERSION}={version}")
+
     def _log(self, before_version: int | None = None) -> DataFrame:
         log = self.spark.read.schema(
             T.StructType(self.schema.fields + [T.StructField(VERSION, T.IntegerType())])
