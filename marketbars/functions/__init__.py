@@ -8,6 +8,7 @@ from marketbars.functions.columns import (
     json_number,
     millis_to_utc,
     utc_to_millis,
+    with_parsed,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "json_number",
     "millis_to_utc",
     "utc_to_millis",
+    "with_parsed",
 ]

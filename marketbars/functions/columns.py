@@ -10,7 +10,7 @@ time zone, so results are the same under any ``spark.sql.session.timeZone``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number as JSON or a numeric string writes it: optional sign, digits with an optional
@@ -68,3 +68,13 @@ def instant_to_utc(ts: Column | str) -> Column:
 def utc_to_millis(ts: Column | str) -> Column:
     """A naive UTC timestamp to epoch milliseconds."""
     return F.timestamp_diff("MILLISECOND", _epoch_utc(), _col(ts))
+
+
+def with_parsed(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` (an expensive parse such as ``from_json``) as column ``name``, evaluated once.
+
+    The column is produced by a one-element ``inline``. Catalyst does not push filters below a
+    generator, so later predicates on the parsed fields read the column instead of inlining, and
+    re-running, the parse once per reference.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions import finite_number, json_integer
+from marketbars.functions import finite_number, json_integer, with_parsed
 from marketbars.schemas import CORRUPT_COLUMN, DEPTH_FRAME_JSON, TRADE_FRAME_JSON
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
@@ -38,8 +38,7 @@ def parse_trade_frames(frames: DataFrame) -> DataFrame:
     boolean), ``bad_number`` (p or q not a finite decimal number, or T not an integer).
     Zero and negative quantities are valid.
     """
-    j = F.from_json("value", TRADE_FRAME_JSON, _JSON_OPTIONS)
-    parsed = frames.select("*", j.alias("_j"))
+    parsed = with_parsed(frames, F.from_json("value", TRADE_FRAME_JSON, _JSON_OPTIONS), "_j")
     raw = {k: F.col(f"_j.{k}") for k in ("T", "p", "q", "m")}
     ts = json_integer(raw["T"])
     price = finite_number(raw["p"])
@@ -102,8 +101,7 @@ def parse_depth_frames(frames: DataFrame) -> DataFrame:
     valid when its first two entries are finite decimal numbers. Output keeps the envelope
     columns and adds ``norm_symbol``.
     """
-    j = F.from_json("value", DEPTH_FRAME_JSON, _JSON_OPTIONS)
-    parsed = frames.select("*", j.alias("_j"))
+    parsed = with_parsed(frames, F.from_json("value", DEPTH_FRAME_JSON, _JSON_OPTIONS), "_j")
     malformed = F.col("_j").isNull() | F.col(f"_j.{CORRUPT_COLUMN}").isNotNull()
     bids, asks = F.col("_j.bids"), F.col("_j.asks")
     reason = F.when(malformed, F.lit(MALFORMED)).when(bids.isNull() | asks.isNull(), F.lit(MISSING_FIELD))

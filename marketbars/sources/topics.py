@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions import json_integer, json_number
+from marketbars.functions import json_integer, json_number, with_parsed
 from marketbars.schemas import BOOK_MESSAGE_JSON, CORRUPT_COLUMN, TRADE_MESSAGE_JSON
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
@@ -39,7 +39,7 @@ def decode_trade_messages(messages: DataFrame) -> DataFrame:
 
 def typed_trades(messages: DataFrame) -> DataFrame:
     """The records with ``is_object`` and the typed trade fields added."""
-    parsed = messages.select("*", parse_trade_value("value").alias("_j"))
+    parsed = with_parsed(messages, parse_trade_value("value"), "_j")
     obj = F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT_COLUMN}").isNull()
     return parsed.select(
         *[c for c in messages.columns],
@@ -92,8 +92,8 @@ def typed_levels(value: Column | str = "value") -> Column:
 
 
 def with_levels(messages: DataFrame) -> DataFrame:
-    """Add ``levels`` (see ``typed_levels``) to each book record."""
-    return messages.withColumn("levels", typed_levels("value"))
+    """Add ``levels`` (see ``typed_levels``) to each book record, parsed once per record."""
+    return with_parsed(messages, typed_levels("value"), "levels")
 
 
 def decode_book_messages(messages: DataFrame) -> DataFrame:
