@@ -10,30 +10,47 @@ from pyspark.sql import functions as F
 from marketbars.functions import floor_millis, millis_to_utc
 from marketbars.sources.topics import TRADE_ORDER
 
+SUB_BUCKET_MS = 100
 
-def rank_trades(trades: DataFrame, window_ms: int = 60_000, order_by: Sequence[str] = TRADE_ORDER) -> DataFrame:
+
+def rank_trades(
+    trades: DataFrame,
+    window_ms: int = 60_000,
+    order_by: Sequence[str] = TRADE_ORDER,
+    sub_bucket_ms: int = SUB_BUCKET_MS,
+) -> DataFrame:
     """partition_id, msg_offset, window_start, symbol, rn_asc, rn_desc.
 
-    rn_asc is the 1-based position in ``order_by`` order within (window, symbol); rn_desc is the
-    position from the end, computed as count - rn_asc + 1 so that one shuffle and one sort serve
-    both numbers.
+    rn_asc is the 1-based position in ``order_by`` order (which starts with ``ts``) within
+    (window, symbol); rn_desc is the position from the end.
+
+    A busy symbol's minute can hold a large share of all trades, so the numbering does not run
+    over a whole bar in one task: rows are numbered within ``sub_bucket_ms`` slices of trade
+    time, and each slice adds the count of the bar's earlier slices, taken from a summary with
+    one row per slice.
     """
-    ws = floor_millis("ts", window_ms)
-    df = trades.withColumn("_ws", ws)
+    df = trades.withColumn("_ws", floor_millis("ts", window_ms)).withColumn("_sub", floor_millis("ts", sub_bucket_ms))
+    local = df.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_ws", "symbol", "_sub").orderBy(*order_by))
+    )
+    slices = df.groupBy("_ws", "symbol", "_sub").agg(F.count(F.lit(1)).alias("_n"))
     bar = Window.partitionBy("_ws", "symbol")
-    ordered = bar.orderBy(*order_by)
-    return df.select(
-        "partition_id",
-        "msg_offset",
-        millis_to_utc("_ws").alias("window_start"),
+    offsets = slices.select(
+        "_ws",
         "symbol",
-        F.row_number().over(ordered).cast("int").alias("rn_asc"),
-        F.count(F.lit(1)).over(bar).alias("_n"),
-    ).select(
+        "_sub",
+        F.coalesce(F.sum("_n").over(bar.orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_offset"
+        ),
+        F.sum("_n").over(bar).alias("_total"),
+    )
+    ranked = local.join(offsets, on=["_ws", "symbol", "_sub"])
+    rn_asc = F.col("_offset") + F.col("_local")
+    return ranked.select(
         "partition_id",
         "msg_offset",
-        "window_start",
+        millis_to_utc("_ws").alias("window_start"),
         "symbol",
-        "rn_asc",
-        (F.col("_n") - F.col("rn_asc") + 1).cast("int").alias("rn_desc"),
+        rn_asc.cast("int").alias("rn_asc"),
+        (F.col("_total") - rn_asc + 1).cast("int").alias("rn_desc"),
     )

@@ -5,12 +5,13 @@ end is at or before (largest event time seen among records that arrived earlier)
 that watermark is computed exactly, per record, from the arrival order (msg_ts, partition_id,
 msg_offset), so late records can be listed or left out of a batch aggregate.
 
-The watermark is a running maximum over the global arrival order. Computing it with one
-unpartitioned window would pull the whole topic into one task, so it is split in three levels:
-a running maximum within each arrival second (a window partitioned by second), the maxima of
-earlier seconds within the same hour (a window over a one-row-per-second summary, partitioned by
-hour), and the maxima of earlier hours (one row per hour, the only unpartitioned step; it stays
-tiny however much data arrives).
+The watermark is a running maximum over the global arrival order. One unpartitioned window
+would pull the whole topic into one task, so it is computed level by level: a running maximum
+within each arrival millisecond (a window partitioned by millisecond), then per-bucket maxima
+summarised and prefixed within each second, each second within each hour, and finally the
+hours (one row per hour: the only unpartitioned step, tiny however much data arrives). Each
+record's watermark combines its own bucket's running maximum with the prefixes of its
+enclosing buckets.
 """
 
 from __future__ import annotations
@@ -27,38 +28,45 @@ WATERMARK_DELAY_MS = 5_000
 MINUTE_MS = 60_000
 
 
+# Arrival bucket widths in microseconds, finest first: millisecond, second, hour.
+ARRIVAL_LEVELS = (1_000, 1_000_000, 3_600_000_000)
+
+
 def arrival_watermarks(
     records: DataFrame,
     event_ms: str = "event_ms",
     arrival: Sequence[str] = ARRIVAL_ORDER,
     delay_ms: int = WATERMARK_DELAY_MS,
+    levels: Sequence[int] = ARRIVAL_LEVELS,
 ) -> DataFrame:
     """Add ``watermark_ms``: the largest ``event_ms`` of records strictly earlier in arrival
     order, minus ``delay_ms`` (null for records with nothing earlier). Null event times are
     ignored, as a stream ignores records it cannot time."""
     before = Window.unboundedPreceding, -1
-    second = F.floor(F.unix_micros("msg_ts") / F.lit(1_000_000)).cast("bigint")
-    rows = records.withColumn("_sec", second)
+    rows = records.withColumn("_b0", F.floor(F.unix_micros("msg_ts") / F.lit(levels[0])).cast("bigint"))
     rows = rows.withColumn(
-        "_in_sec", F.max(event_ms).over(Window.partitionBy("_sec").orderBy(*arrival).rowsBetween(*before))
-    )
-    seconds = rows.groupBy("_sec").agg(F.max(event_ms).alias("_sec_max")).withColumn(
-        "_hour", F.floor(F.col("_sec") / 3600)
-    )
-    seconds = seconds.withColumn(
-        "_in_hour", F.max("_sec_max").over(Window.partitionBy("_hour").orderBy("_sec").rowsBetween(*before))
-    )
-    hours = seconds.groupBy("_hour").agg(F.max("_sec_max").alias("_hour_max"))
-    hours = hours.select(
-        "_hour", F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(*before)).alias("_in_day")
+        "_run", F.max(event_ms).over(Window.partitionBy("_b0").orderBy(*arrival).rowsBetween(*before))
     )
-    prefix = seconds.join(hours, on="_hour").select(
-        "_sec", F.greatest("_in_hour", "_in_day").alias("_before_sec")
+    # Summaries: one row per bucket with its maximum, and its exclusive prefix within its parent.
+    current = rows.groupBy(F.col("_b0").alias("_b")).agg(F.max(event_ms).alias("_m"))
+    prefixes = []
+    for child, parent in zip(levels, levels[1:]):
+        current = current.withColumn("_p", F.floor(F.col("_b") / F.lit(parent // child)).cast("bigint"))
+        current = current.withColumn(
+            "_pre", F.max("_m").over(Window.partitionBy("_p").orderBy("_b").rowsBetween(*before))
+        )
+        prefixes.append(current.select("_b", "_p", "_pre"))
+        current = current.groupBy(F.col("_p").alias("_b")).agg(F.max("_m").alias("_m"))
+    earlier = current.select("_b", F.max("_m").over(Window.orderBy("_b").rowsBetween(*before)).alias("_before"))
+    # Walk back down: everything before a bucket = before its parent, plus earlier siblings.
+    for level in reversed(prefixes):
+        earlier = level.join(earlier.withColumnRenamed("_b", "_p"), on="_p", how="left").select(
+            "_b", F.greatest("_pre", "_before").alias("_before")
+        )
+    out = rows.join(earlier.withColumnRenamed("_b", "_b0"), on="_b0", how="left")
+    return out.withColumn("watermark_ms", F.greatest("_before", "_run") - F.lit(delay_ms)).drop(
+        "_b0", "_run", "_before"
     )
-    out = rows.join(prefix, on="_sec", how="left")
-    return out.withColumn(
-        "watermark_ms", F.greatest("_before_sec", "_in_sec") - F.lit(delay_ms)
-    ).drop("_sec", "_in_sec", "_before_sec")
 
 
 def is_late(ts: str = "ts", watermark: str = "watermark_ms", window_ms: int = MINUTE_MS):
