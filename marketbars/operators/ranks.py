@@ -30,12 +30,17 @@ def rank_trades(
     one row per slice.
     """
     df = trades.withColumn("_ws", floor_millis("ts", window_ms)).withColumn("_sub", floor_millis("ts", sub_bucket_ms))
-    local = df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_ws", "symbol", "_sub").orderBy(*order_by))
+    # Stated here so both branches below carry the same filters and share one exchange.
+    df = df.where(F.col("_ws").isNotNull() & F.col("symbol").isNotNull() & F.col("_sub").isNotNull())
+    in_slice = Window.partitionBy("_ws", "symbol", "_sub")
+    local = df.select(
+        "*",
+        F.row_number().over(in_slice.orderBy(*order_by)).alias("_local"),
+        F.count(F.lit(1)).over(in_slice).alias("_n"),
     )
-    slices = df.groupBy("_ws", "symbol", "_sub").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per slice, taken from the numbered rows so the input is read and shuffled once.
     bar = Window.partitionBy("_ws", "symbol")
-    offsets = slices.select(
+    offsets = local.where(F.col("_local") == 1).select(
         "_ws",
         "symbol",
         "_sub",

@@ -10,6 +10,7 @@ from marketbars.functions import floor_millis, millis_to_utc
 from marketbars.operators.bars import book_liquidity, trade_bars
 from marketbars.operators.watermark import book_watermarks, trade_watermarks
 from marketbars.plans.sql import DECODED_LEVELS, DECODED_TRADES, TRADE_ORDER_SQL, bars_select, liquidity_select, minute_start
+from marketbars.session import materialize
 from marketbars.sources.tables import read_table
 from marketbars.sources.topics import trade_events, with_levels
 
@@ -17,11 +18,14 @@ _ARRIVAL_SQL = "msg_ts, partition_id, msg_offset"
 
 
 def _trade_marks(spark: SparkSession, folder: str) -> DataFrame:
-    return trade_watermarks(trade_events(read_table(spark, folder, "trade_messages")))
+    # The replay reads its input twice (records and bucket summaries): decode once, write it narrow.
+    events = materialize(trade_events(read_table(spark, folder, "trade_messages")).drop("event_time"), "trade_events")
+    return trade_watermarks(events)
 
 
 def _book_marks(spark: SparkSession, folder: str) -> DataFrame:
-    return book_watermarks(with_levels(read_table(spark, folder, "book_messages")))
+    decoded = with_levels(read_table(spark, folder, "book_messages")).select("partition_id", "msg_offset", "msg_ts", "levels")
+    return book_watermarks(materialize(decoded, "book_levels"))
 
 
 def late_trade_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -88,3 +88,16 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh run folder and return a reader of it.
+
+    For intermediates that a plan reads more than once (so an expensive parse is not repeated)
+    and to cut a long lineage: a lost executor recomputes from the written table, not from the
+    raw input.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

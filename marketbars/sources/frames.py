@@ -132,24 +132,25 @@ def flatten_depth(frames: DataFrame) -> DataFrame:
 
 
 def depth_rejects(frames: DataFrame) -> DataFrame:
-    """Rejected frames (order_type and level null) and rejected single levels (``bad_level``)."""
+    """Rejected frames (order_type and level null) and rejected single levels (``bad_level``).
+
+    One pass: each frame yields either its own reject or the rejects of its bad levels.
+    """
     parsed = parse_depth_frames(frames)
-    whole = parsed.where(F.col("reason").isNotNull()).select(
-        F.col("norm_symbol").alias("symbol"),
-        "receive_ts",
-        "seq",
-        F.lit(None).cast("string").alias("order_type"),
-        F.lit(None).cast("int").alias("level"),
-        "reason",
-    )
-    single = (
-        parsed.where(F.col("reason").isNull())
-        .select(
-            F.col("norm_symbol").alias("symbol"),
-            "receive_ts",
-            "seq",
-            F.inline(F.filter("levels", lambda lv: ~lv["valid"])),
+    frame_reject = F.array(
+        F.struct(
+            F.lit(None).cast("string").alias("order_type"),
+            F.lit(None).cast("int").alias("level"),
+            F.col("reason").alias("reason"),
         )
-        .select("symbol", "receive_ts", "seq", "order_type", "level", F.lit(BAD_LEVEL).alias("reason"))
     )
-    return whole.unionByName(single)
+    level_rejects = F.transform(
+        F.filter("levels", lambda lv: ~lv["valid"]),
+        lambda lv: F.struct(
+            lv["order_type"].alias("order_type"), lv["level"].alias("level"), F.lit(BAD_LEVEL).alias("reason")
+        ),
+    )
+    rejects = F.when(F.col("reason").isNotNull(), frame_reject).otherwise(level_rejects)
+    return parsed.select(
+        F.col("norm_symbol").alias("symbol"), "receive_ts", "seq", F.inline(rejects)
+    ).select("symbol", "receive_ts", "seq", "order_type", "level", "reason")
