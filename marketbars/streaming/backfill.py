@@ -35,7 +35,11 @@ def state_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def backfill_slice(messages: DataFrame, bars: KeyedTable, state: KeyedTable, hour: int, version: int) -> None:
     """Merge the trades that arrived in UTC ``hour`` (hours since the epoch) under ``version``."""
-    slice_state = bar_state(trade_events(messages.where(arrival_hour() == F.lit(hour))))
+    # A range on msg_ts itself, so the scan skips row groups and files outside the hour.
+    start = F.timestamp_micros(F.lit(hour * HOUR_MICROS))
+    end = F.timestamp_micros(F.lit((hour + 1) * HOUR_MICROS))
+    in_hour = (F.col("msg_ts") >= start) & (F.col("msg_ts") < end)
+    slice_state = bar_state(trade_events(messages.where(in_hour)))
     touched = slice_state.select(*STATE_KEYS)
     prior = state.read(before_version=version).join(touched, on=list(STATE_KEYS), how="left_semi")
     state.merge(combine_bar_states(prior.unionByName(slice_state)), version=version)
