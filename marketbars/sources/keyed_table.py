@@ -4,7 +4,7 @@ Spark's Parquet writer has no MERGE. The table is therefore kept as numbered ver
 folder: ``<path>/version=<n>/``. Version 0 is the table as created; each merge writes only the
 incoming rows, as the next version. The current table is, per key, the row of the highest
 version. So a merge costs a write of the batch, not a rewrite of the table, and replaying a merge
-under the same version number overwrites that version with the same rows, which changes nothing.
+under a version number that has already been committed is skipped, which changes nothing.
 ``compact`` folds the versions into one when the log grows.
 
 For a database target, write each batch to a staging table over JDBC and run one ``MERGE``
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbars.session import list_subdirs
+from marketbars.session import list_subdirs, path_exists
 
 VERSION = "version"
 
@@ -35,24 +35,27 @@ class KeyedTable:
         self.columns = tuple(f.name for f in schema.fields)
 
     # -- writing ---------------------------------------------------------------------------
+    def _version_dir(self, version: int) -> str:
+        return f"{self.path}/{VERSION}={version}"
+
+    def committed(self, version: int) -> bool:
+        """True when a write of ``version`` completed (Spark's success marker is present)."""
+        return path_exists(self.spark, f"{self._version_dir(version)}/_SUCCESS")
+
     def _write_version(self, rows: DataFrame, version: int) -> None:
-        (
-            rows.select(*self.columns)  # by name, in the table's own order
-            .write.mode("overwrite")
-            .parquet(f"{self.path}/{VERSION}={version}")
-        )
+        if self.committed(version):
+            return
+        # Only an unfinished attempt of this same version can be in the way; it is replaced.
+        rows.select(*self.columns).write.mode("overwrite").parquet(self._version_dir(version))
 
     def create(self, initial: DataFrame | None = None) -> KeyedTable:
-        """(Re)create the table as version 0 holding ``initial`` (or no rows)."""
+        """Create the table as version 0 holding ``initial`` (or no rows).
+
+        Fails if ``path`` already exists: an existing table is never overwritten.
+        """
         if initial is None:
             initial = self.spark.createDataFrame([], self.schema)
-        (
-            initial.select(*self.columns)
-            .withColumn(VERSION, F.lit(0))
-            .write.mode("overwrite")
-            .partitionBy(VERSION)
-            .parquet(self.path)
-        )
+        initial.select(*self.columns).write.mode("errorifexists").parquet(self._version_dir(0))
         return self
 
     def versions(self) -> list[int]:
@@ -69,8 +72,8 @@ class KeyedTable:
     def merge(self, rows: DataFrame, version: int | None = None) -> int:
         """Upsert ``rows`` on the key: each key's row replaces any earlier one.
 
-        Returns the version written. Passing the version of an earlier merge replays it
-        idempotently; stream jobs pass their micro-batch id for exactly that reason.
+        Returns the version. Passing the version of an earlier, committed merge is a no-op;
+        stream jobs pass their micro-batch id for exactly that reason.
         ``rows`` must hold at most one row per key.
         """
         v = self.next_version() if version is None else version

@@ -2,8 +2,8 @@
 quarantined with a reason.
 
 Each micro-batch is parsed once and cached for its outputs; every output goes to a folder named
-by the batch id and is overwritten on replay, so a restart after a failure neither republishes
-nor loses frames.
+by the batch id. A replayed batch skips the outputs it already committed and completes the
+rest, so a restart after a failure neither republishes nor loses frames.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.sources.frames import depth_rejects, flatten_depth, normalize_trades, trade_rejects
 from marketbars.sources.messages import encode_depth_frames, encode_trades
+from marketbars.session import path_exists
 from marketbars.streaming.pipelines import _trigger
 
 PUBLISHED_TRADE = "symbol string, ts bigint, price double, qty double, side string, seq bigint"
@@ -23,6 +24,14 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
+def _write_once(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's output unless an earlier attempt of the same batch committed it."""
+    path = _batch_dir(root, batch_id)
+    if path_exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        return
+    rows.write.mode("overwrite").parquet(path)
+
+
 def start_trade_ingest(
     frames: DataFrame, topic: str, quarantine: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
@@ -31,8 +40,8 @@ def start_trade_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            encode_trades(normalize_trades(batch)).write.mode("overwrite").parquet(_batch_dir(topic, batch_id))
-            trade_rejects(batch).write.mode("overwrite").parquet(_batch_dir(quarantine, batch_id))
+            _write_once(encode_trades(normalize_trades(batch)), topic, batch_id)
+            _write_once(trade_rejects(batch), quarantine, batch_id)
         finally:
             batch.unpersist()
 
@@ -49,9 +58,9 @@ def start_depth_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            encode_depth_frames(batch).write.mode("overwrite").parquet(_batch_dir(topic, batch_id))
-            flatten_depth(batch).write.mode("overwrite").parquet(_batch_dir(levels, batch_id))
-            depth_rejects(batch).write.mode("overwrite").parquet(_batch_dir(quarantine, batch_id))
+            _write_once(encode_depth_frames(batch), topic, batch_id)
+            _write_once(flatten_depth(batch), levels, batch_id)
+            _write_once(depth_rejects(batch), quarantine, batch_id)
         finally:
             batch.unpersist()
 
