@@ -10,16 +10,22 @@ context values and horizon timestamps.
 
 from __future__ import annotations
 
+import sys
 from typing import Protocol
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions import utc_to_millis
 from marketbars.schemas import OHLCV, OHLCV_VALUES
 
+# The per-symbol forecast function and the predictors travel to the Python workers by value, so
+# executors need pandas and numpy but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LOOKBACK = 400
 PRED_LEN = 60
 MAX_CONTEXT = 512
@@ -155,7 +161,7 @@ PREDICTORS = {"last_value": LastValuePredictor, "drift": DriftPredictor}
 
 def load_predictor(spec: str) -> Predictor:
     """``last_value``, ``drift``, or ``package.module:factory`` for a model of your own (the
-    factory is called once per Python worker process)."""
+    factory is called once per task; its package must be installed on the workers)."""
     if spec in PREDICTORS:
         return PREDICTORS[spec]()
     module, _, attr = spec.partition(":")
@@ -192,7 +198,7 @@ _WORKER_PREDICTORS: dict[str, Predictor] = {}
 
 
 def _worker_predictor(spec: str) -> Predictor:
-    """Load each predictor once per Python worker, not once per group."""
+    """Load each predictor once per task, not once per group."""
     if spec not in _WORKER_PREDICTORS:
         _WORKER_PREDICTORS[spec] = load_predictor(spec)
     return _WORKER_PREDICTORS[spec]

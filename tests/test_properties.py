@@ -55,3 +55,20 @@ def test_results_do_not_depend_on_order_or_partitioning(spark, folder):
         assert x[:2] == y[:2]
         for p, q in zip(x[2:], y[2:]):
             assert (p is None and q is None) or abs(p - q) <= 1e-9 * max(1.0, abs(p))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small):
+    from marketbars.plans import forecast, results
+
+    jobs = [bars.trade_bars, results.hourly_bar_rollup, results.bar_gap_report, forecast.forecast_next_hour]
+
+    def snapshot():
+        return [sorted(map(str, j(spark, small).collect())) for j in jobs]
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
