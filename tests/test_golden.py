@@ -6,9 +6,6 @@ All rows here are made up for the tests; times are offsets in ms after 2024-01-0
 import datetime as dt
 import json
 
-import pytest
-from pyspark.sql import functions as F
-
 from marketbars.operators.bars import book_liquidity, trade_bars
 from marketbars.schemas import FRAME_ENVELOPE, KEY_COLUMNS, TOPIC_RECORD, TRADE_BAR
 from marketbars.session import new_run_dir
