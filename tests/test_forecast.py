@@ -54,6 +54,7 @@ def test_horizon_values_never_reach_the_predictor(spark, small):
 
 
 def test_drift_predictor_shapes():
+    # A made-up, steadily rising series.
     ctx = pd.DataFrame(
         {
             "timestamp": pd.date_range("2026-03-01", periods=10, freq="min"),
