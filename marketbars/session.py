@@ -57,6 +57,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (metadata only; no data is read)."""
     fs, hpath = _hadoop_path(spark, path)

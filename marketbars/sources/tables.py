@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.schemas import TABLES
+from marketbars.session import is_dir
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,9 +24,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the files of a table as a stream, for jobs that consume a landed topic incrementally.
 
-    ``folder`` may hold other tables too: only files named ``<name>.parquet`` (or inside such a
-    folder) are taken.
+    The table is ``<folder>/<name>.parquet``: either a folder of part files, or a single file
+    beside other tables (then only that file is taken).
     """
+    path = table_path(folder, name)
+    if is_dir(spark, path):
+        return stream_folder(spark, path, name, max_files_per_trigger)
     reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
