@@ -50,3 +50,28 @@ def encode_depth_frames(frames: DataFrame) -> DataFrame:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Rename ``msg_key`` to the ``key`` column a Kafka sink expects."""
     return messages.withColumnRenamed("msg_key", "key")
+
+
+def topic_records(kafka_rows: DataFrame) -> DataFrame:
+    """Map rows of Spark's Kafka source (``topic``, ``partition``, ``offset``, ``timestamp``,
+    binary ``value``) to the topic-record columns the decoders read."""
+    return kafka_rows.select(
+        F.col("topic").cast("string").alias("topic"),
+        F.col("partition").cast("int").alias("partition_id"),
+        F.col("offset").cast("bigint").alias("msg_offset"),
+        F.col("timestamp").cast("timestamp").alias("msg_ts"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def read_kafka_topic(spark, servers: str, topic: str, starting_offsets: str = "earliest", **options: str) -> DataFrame:
+    """Stream a Kafka topic as topic records (needs Spark's Kafka connector on the classpath)."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return topic_records(reader.load())
