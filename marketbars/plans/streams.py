@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators.bars import book_liquidity, trade_bars
-from marketbars.plans.feeds import FLATTEN_DEPTH_SQL, NORMALIZE_TRADES_SQL
+from marketbars.plans.feeds import FLATTEN_DEPTH_SQL, NORMALIZE_TRADES_SQL, TRADE_BARS_FROM_FRAMES_SQL
 from marketbars.plans.sql import DECODED_LEVELS, DECODED_TRADES, TRADE_ORDER_SQL, bars_select, liquidity_select
 from marketbars.schemas import KEY_COLUMNS, LIQUIDITY, LIQUIDITY_COLUMNS, TRADE_BAR, TRADE_BAR_COLUMNS
 from marketbars.session import new_run_dir
@@ -67,6 +67,16 @@ def stream_trade_bars_unbounded(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def trade_bars_from_frames_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream captured trade frames straight into one-minute bars with a 5-second watermark,
+    upserted into an empty keyed bar table; returns the table after one pass."""
+    run = new_run_dir(spark, "trade_bars_from_frames_stream")
+    table = bar_table(spark, f"{run}/table")
+    q = pl.start_frame_bars(stream_table(spark, folder, "trade_frames"), table, f"{run}/checkpoint", available_now=True)
+    pl.run_to_end(q)
+    return table.read()
+
+
 # -- final-only streams -----------------------------------------------------------------------
 
 
@@ -185,3 +195,4 @@ SELECT * FROM fresh WHERE epoch_ms(window_start) + 60000 <= (SELECT max(ts) FROM
 
 TRADE_FRAME_INGEST_SQL = NORMALIZE_TRADES_SQL
 DEPTH_FRAME_INGEST_SQL = FLATTEN_DEPTH_SQL
+TRADE_BARS_FROM_FRAMES_STREAM_SQL = TRADE_BARS_FROM_FRAMES_SQL

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.operators.bars import book_liquidity, trade_bars
 from marketbars.session import read_text_file, write_text_file
+from marketbars.sources.frames import normalize_trades
 from marketbars.sources.keyed_table import KeyedTable
 from marketbars.sources.topics import book_events, trade_events
 
@@ -84,6 +85,26 @@ def trade_bar_rows(messages: DataFrame, delay: str | None = WATERMARK_DELAY) ->
     return trade_bars(events)
 
 
+def frame_bar_rows(frames: DataFrame, delay: str | None = WATERMARK_DELAY) -> DataFrame:
+    """Streaming one-minute bars straight from captured trade frames: valid frames only, timed
+    by trade time, open and close ordered by trade time then capture sequence."""
+    trades = normalize_trades(frames).withColumn("event_time", F.timestamp_millis("ts"))
+    if delay:
+        trades = trades.withWatermark("event_time", delay)
+    return trade_bars(trades, order_by=("ts", "seq"))
+
+
+def start_frame_bars(
+    frames: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    delay: str | None = WATERMARK_DELAY,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Captured trade frames -> one-minute bars -> upsert into the keyed bar table."""
+    return upsert_stream(frame_bar_rows(frames, delay), table, checkpoint, available_now)
+
+
 def liquidity_rows(messages: DataFrame, delay: str | None = WATERMARK_DELAY) -> DataFrame:
     """Streaming one-minute liquidity from book topic records."""
     levels = book_events(messages)
