@@ -5,7 +5,10 @@ folder: ``<path>/version=<n>/``. Version 0 is the table as created; each merge w
 incoming rows, as the next version. The current table is, per key, the row of the highest
 version. So a merge costs a write of the batch, not a rewrite of the table, and replaying a merge
 under a version number that has already been committed is skipped, which changes nothing.
-``compact`` folds the versions into one when the log grows.
+
+A merge with ``rewrite=True`` (and ``compact``) writes its version as the whole current table and
+records it as the table's base: readers then read only the base and later versions, which
+partition pruning turns into a scan of a bounded number of folders however long the table lives.
 
 For a database target, write each batch to a staging table over JDBC and run one ``MERGE``
 statement there; the versioned folder is the default because it needs no server.
@@ -19,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbars.session import list_subdirs, path_exists
+from marketbars.session import list_subdirs, path_exists, read_text_file, write_text_file
 
 VERSION = "version"
+BASE_MARKER = "_base_version"
 
 
 class KeyedTable:
@@ -69,17 +73,30 @@ class KeyedTable:
         v = self.versions()
         return (v[-1] + 1) if v else 1
 
-    def merge(self, rows: DataFrame, version: int | None = None) -> int:
+    def merge(self, rows: DataFrame, version: int | None = None, rewrite: bool = False) -> int:
         """Upsert ``rows`` on the key: each key's row replaces any earlier one.
 
         Returns the version. Passing the version of an earlier, committed merge is a no-op;
-        stream jobs pass their micro-batch id for exactly that reason.
+        stream jobs pass their micro-batch id for exactly that reason. With ``rewrite`` the
+        version holds the whole resulting table and becomes the base that readers start from.
         ``rows`` must hold at most one row per key.
         """
         v = self.next_version() if version is None else version
-        self._write_version(rows, v)
+        if not rewrite:
+            self._write_version(rows, v)
+            return v
+        if not self.committed(v):
+            kept = self.read(before_version=v).join(rows.select(*self.keys), on=list(self.keys), how="left_anti")
+            self._write_version(kept.unionByName(rows.select(*self.columns)), v)
+        if self.base_version() < v:
+            write_text_file(self.spark, f"{self.path}/{BASE_MARKER}", str(v))
         return v
 
+    def base_version(self) -> int:
+        """The latest version that holds the whole table (0 until a rewrite)."""
+        text = read_text_file(self.spark, f"{self.path}/{BASE_MARKER}")
+        return int(text.strip()) if text else 0
+
     # -- reading ---------------------------------------------------------------------------
     def version_rows(self, version: int) -> DataFrame:
         """The rows written by one merge, as stored."""
@@ -89,9 +106,12 @@ class KeyedTable:
         log = self.spark.read.schema(
             T.StructType(self.schema.fields + [T.StructField(VERSION, T.IntegerType())])
         ).parquet(self.path)
+        base = self.base_version()
         if before_version is not None:
             log = log.where(F.col(VERSION) < before_version)  # partition pruning
-        return log
+            if before_version <= base:
+                base = 0  # reading the past: the current base is too new
+        return log.where(F.col(VERSION) >= base)
 
     def read(self, before_version: int | None = None) -> DataFrame:
         """The current table: per key, the row of the highest version (optionally as of before
@@ -106,12 +126,9 @@ class KeyedTable:
         )
 
     def compact(self) -> int:
-        """Rewrite the current table as a single new version and return its number.
+        """Write the current table as a new base version and return its number.
 
-        Older versions are left in place (readers pick the highest version per key either way);
-        a retention job may delete versions below the returned one.
+        Readers skip the versions below it from then on; they stay in place, and a retention job
+        may delete them.
         """
-        current = self.read()
-        v = self.next_version()
-        self._write_version(current, v)
-        return v
+        return self.merge(self.spark.createDataFrame([], self.schema), rewrite=True)

@@ -28,6 +28,8 @@ from marketbars.sources.topics import book_events, trade_events
 
 WATERMARK_DELAY = "5 seconds"
 TRIGGER_INTERVAL = "10 seconds"
+# Every this many micro-batches a stream rewrites its keyed table as a new base (hourly at 10 s).
+COMPACT_EVERY = 360
 
 
 def _trigger(writer, available_now: bool, interval: str = TRIGGER_INTERVAL):
@@ -52,12 +54,15 @@ def upsert_stream(
     checkpoint: str,
     available_now: bool = False,
     name: str | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Merge each trigger's updated rows of a streaming aggregate into ``table``."""
+    """Merge each trigger's updated rows of a streaming aggregate into ``table``; every
+    ``compact_every`` micro-batches the merge rewrites the table as a new base."""
     base = _base_version(rows.sparkSession, checkpoint, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=base + batch_id)
+        rewrite = bool(compact_every) and (batch_id + 1) % compact_every == 0
+        table.merge(batch, version=base + batch_id, rewrite=rewrite)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     if name:
@@ -100,9 +105,10 @@ def start_frame_bars(
     checkpoint: str,
     delay: str | None = WATERMARK_DELAY,
     available_now: bool = False,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Captured trade frames -> one-minute bars -> upsert into the keyed bar table."""
-    return upsert_stream(frame_bar_rows(frames, delay), table, checkpoint, available_now)
+    return upsert_stream(frame_bar_rows(frames, delay), table, checkpoint, available_now, compact_every=compact_every)
 
 
 def liquidity_rows(messages: DataFrame, delay: str | None = WATERMARK_DELAY) -> DataFrame:
@@ -119,9 +125,10 @@ def start_trade_bars(
     checkpoint: str,
     delay: str | None = WATERMARK_DELAY,
     available_now: bool = False,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Trade topic -> one-minute bars -> upsert into the keyed bar table."""
-    return upsert_stream(trade_bar_rows(messages, delay), table, checkpoint, available_now)
+    return upsert_stream(trade_bar_rows(messages, delay), table, checkpoint, available_now, compact_every=compact_every)
 
 
 def start_book_liquidity(
@@ -130,9 +137,10 @@ def start_book_liquidity(
     checkpoint: str,
     delay: str | None = WATERMARK_DELAY,
     available_now: bool = False,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Book topic -> one-minute liquidity -> upsert into the keyed liquidity table."""
-    return upsert_stream(liquidity_rows(messages, delay), table, checkpoint, available_now)
+    return upsert_stream(liquidity_rows(messages, delay), table, checkpoint, available_now, compact_every=compact_every)
 
 
 def start_final_bars(messages: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:

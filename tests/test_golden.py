@@ -196,3 +196,25 @@ def test_keyed_table_upsert_is_replay_safe(spark):
     got = sorted((r["symbol"], r["open_price"]) for r in table.read().collect())
     assert got == [("A", 2.0), ("B", 3.0)]
     assert sorted(r["symbol"] for r in table.read(before_version=v).collect()) == ["A"]
+
+
+def test_keyed_table_rewrite_sets_a_base_that_reads_start_from(spark):
+    path = new_run_dir(spark, "golden_compact")
+    schema = "window_start timestamp_ntz, symbol string, open_price double, high_price double, low_price double, close_price double, total_qty double, vwap double, buy_qty double, sell_qty double"
+
+    def rows(*items):
+        return spark.createDataFrame([(minute(k), s, v, v, v, v, v, v, v, 0.0) for k, s, v in items], schema)
+
+    table = KeyedTable(spark, path, TRADE_BAR, KEY_COLUMNS).create(rows((0, "A", 1.0), (1, "A", 1.0)))
+    table.merge(rows((0, "A", 2.0)), version=1)
+    table.merge(rows((2, "B", 3.0)), version=2, rewrite=True)
+    table.merge(rows((2, "B", 3.0)), version=2, rewrite=True)
+    table.merge(rows((1, "A", 4.0)), version=3)
+    assert table.base_version() == 2
+    got = sorted((r["window_start"].minute, r["symbol"], r["open_price"]) for r in table.read().collect())
+    assert got == [(0, "A", 2.0), (1, "A", 4.0), (2, "B", 3.0)]
+    assert table.version_rows(2).count() == 3
+    past = sorted((r["window_start"].minute, r["open_price"]) for r in table.read(before_version=2).collect())
+    assert past == [(0, 2.0), (1, 1.0)]
+    v = table.compact()
+    assert table.base_version() == v and table.read().count() == 3

@@ -44,10 +44,12 @@ def totals(df):
     return {r["window_start"].minute: (r["total_qty"], r["close_price"]) for r in df.collect()}
 
 
-def run_update(spark, run, delay):
+def run_update(spark, run, delay, compact_every=None):
     table = KeyedTable(spark, f"{run}/table", TRADE_BAR, KEY_COLUMNS).create()
     src = stream_folder(spark, f"{run}/landing", "trade_messages", max_files_per_trigger=1)
-    pl.run_to_end(pl.start_trade_bars(src, table, f"{run}/ck", delay=delay, available_now=True))
+    pl.run_to_end(
+        pl.start_trade_bars(src, table, f"{run}/ck", delay=delay, available_now=True, compact_every=compact_every)
+    )
     return totals(table.read())
 
 
@@ -61,6 +63,11 @@ def test_update_with_watermark_drops_closed_minute(spark, landed):
     assert got == {0: (5.0, 102.0), 1: (26.0, 104.0), 3: (64.0, 106.0)}
 
 
+def test_compacting_every_two_batches_changes_nothing(spark, landed):
+    got = run_update(spark, landed, None, compact_every=2)
+    assert got == {0: (37.0, 105.0), 1: (26.0, 104.0), 3: (64.0, 106.0)}
+
+
 def test_append_emits_only_final_minutes(spark, landed):
     src = stream_folder(spark, f"{landed}/landing", "trade_messages", max_files_per_trigger=1)
     pl.run_to_end(pl.start_final_bars(src, f"{landed}/out", f"{landed}/ck_final", available_now=True))
