@@ -41,8 +41,18 @@ def backfill_slice(messages: DataFrame, bars: KeyedTable, state: KeyedTable, hou
     in_hour = (F.col("msg_ts") >= start) & (F.col("msg_ts") < end)
     slice_state = bar_state(trade_events(messages.where(in_hour)))
     touched = slice_state.select(*STATE_KEYS)
-    prior = state.read(before_version=version).join(touched, on=list(STATE_KEYS), how="left_semi")
-    state.merge(combine_bar_states(prior.unionByName(slice_state)), version=version)
+    # Only stored bars in the time range this slice touches can merge with it; the range keeps
+    # the state scan proportional to the slice (state is written sorted by window start).
+    span = touched.agg(F.min("window.start").alias("lo"), F.max("window.start").alias("hi")).first()
+    if span["lo"] is None:
+        return
+    prior = (
+        state.read(before_version=version)
+        .where(F.col("window.start").between(F.lit(span["lo"]), F.lit(span["hi"])))
+        .join(touched, on=list(STATE_KEYS), how="left_semi")
+    )
+    merged = combine_bar_states(prior.unionByName(slice_state)).sortWithinPartitions("window")
+    state.merge(merged, version=version)
     bars.merge(finish_bars(state.version_rows(version)), version=version)
 
 
