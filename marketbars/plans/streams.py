@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators.bars import book_liquidity, trade_bars
-from marketbars.plans.feeds import FLATTEN_DEPTH_SQL, NORMALIZE_TRADES_SQL, TRADE_BARS_FROM_FRAMES_SQL
+from marketbars.plans.feeds import (
+    FLATTEN_DEPTH_SQL,
+    LIQUIDITY_FROM_DEPTH_FRAMES_SQL,
+    NORMALIZE_TRADES_SQL,
+    TRADE_BARS_FROM_FRAMES_SQL,
+)
 from marketbars.plans.sql import DECODED_LEVELS, DECODED_TRADES, TRADE_ORDER_SQL, bars_select, liquidity_select
 from marketbars.schemas import KEY_COLUMNS, LIQUIDITY, LIQUIDITY_COLUMNS, TRADE_BAR, TRADE_BAR_COLUMNS
 from marketbars.session import new_run_dir
@@ -77,6 +82,18 @@ def trade_bars_from_frames_stream(spark: SparkSession, folder: str) -> DataFrame
     return table.read()
 
 
+def liquidity_from_depth_frames_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream captured depth snapshots straight into one-minute liquidity with a 5-second
+    watermark, upserted into an empty keyed liquidity table; returns the table after one pass."""
+    run = new_run_dir(spark, "liquidity_from_depth_frames_stream")
+    table = liquidity_table(spark, f"{run}/table")
+    q = pl.start_depth_frame_liquidity(
+        stream_table(spark, folder, "depth_frames"), table, f"{run}/checkpoint", available_now=True
+    )
+    pl.run_to_end(q)
+    return table.read()
+
+
 # -- final-only streams -----------------------------------------------------------------------
 
 
@@ -196,3 +213,4 @@ SELECT * FROM fresh WHERE epoch_ms(window_start) + 60000 <= (SELECT max(ts) FROM
 TRADE_FRAME_INGEST_SQL = NORMALIZE_TRADES_SQL
 DEPTH_FRAME_INGEST_SQL = FLATTEN_DEPTH_SQL
 TRADE_BARS_FROM_FRAMES_STREAM_SQL = TRADE_BARS_FROM_FRAMES_SQL
+LIQUIDITY_FROM_DEPTH_FRAMES_STREAM_SQL = LIQUIDITY_FROM_DEPTH_FRAMES_SQL

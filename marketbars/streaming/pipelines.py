@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.operators.bars import book_liquidity, trade_bars
 from marketbars.session import read_text_file, write_text_file
-from marketbars.sources.frames import normalize_trades
+from marketbars.sources.frames import flatten_depth, normalize_trades
 from marketbars.sources.keyed_table import KeyedTable
 from marketbars.sources.topics import book_events, trade_events
 
@@ -111,6 +111,29 @@ def start_frame_bars(
     return upsert_stream(frame_bar_rows(frames, delay), table, checkpoint, available_now, compact_every=compact_every)
 
 
+def depth_frame_liquidity_rows(frames: DataFrame, delay: str | None = WATERMARK_DELAY) -> DataFrame:
+    """Streaming one-minute liquidity straight from captured depth snapshots, every level timed
+    by its snapshot's capture time."""
+    levels = flatten_depth(frames).withColumn("event_time", F.timestamp_millis("ts"))
+    if delay:
+        levels = levels.withWatermark("event_time", delay)
+    return book_liquidity(levels)
+
+
+def start_depth_frame_liquidity(
+    frames: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    delay: str | None = WATERMARK_DELAY,
+    available_now: bool = False,
+    compact_every: int | None = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Captured depth snapshots -> one-minute liquidity -> upsert into the keyed liquidity table."""
+    return upsert_stream(
+        depth_frame_liquidity_rows(frames, delay), table, checkpoint, available_now, compact_every=compact_every
+    )
+
+
 def liquidity_rows(messages: DataFrame, delay: str | None = WATERMARK_DELAY) -> DataFrame:
     """Streaming one-minute liquidity from book topic records."""
     levels = book_events(messages)

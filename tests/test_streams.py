@@ -17,6 +17,7 @@ CASES = [
     (streams.trade_frame_ingest, streams.TRADE_FRAME_INGEST_SQL),
     (streams.depth_frame_ingest, streams.DEPTH_FRAME_INGEST_SQL),
     (streams.trade_bars_from_frames_stream, streams.TRADE_BARS_FROM_FRAMES_STREAM_SQL),
+    (streams.liquidity_from_depth_frames_stream, streams.LIQUIDITY_FROM_DEPTH_FRAMES_STREAM_SQL),
 ]
 
 
