@@ -75,6 +75,6 @@ def with_parsed(df: DataFrame, expr: Column, name: str) -> DataFrame:
 
     The column is produced by a one-element ``inline``. Catalyst does not push filters below a
     generator, so later predicates on the parsed fields read the column instead of inlining, and
-    re-running, the parse once per reference.
+    re-running, the parse once per use.
     """
     return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))

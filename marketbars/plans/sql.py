@@ -1,4 +1,4 @@
-"""Shared fragments of the DuckDB reference SQL that sits beside the jobs.
+"""Shared fragments of the DuckDB SQL that sits beside the jobs.
 
 Each fragment is a CTE over a table registered under its own name. They state the decoding
 rules directly in SQL: a JSON number or numeric string is a number, ``ts`` must be a JSON

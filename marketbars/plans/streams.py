@@ -175,7 +175,7 @@ def depth_frame_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/levels").select("symbol", "ts", "price", "qty", "order_type", "seq", "level")
 
 
-# -- reference SQL ----------------------------------------------------------------------------
+# -- DuckDB SQL -------------------------------------------------------------------------------
 
 def _upserted(table: str, fresh: str) -> str:
     return f"""

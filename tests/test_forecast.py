@@ -1,4 +1,4 @@
-"""Forecast jobs against their DuckDB statements, and the predictor contract."""
+"""Forecast jobs against their DuckDB statements, and the predictor interface."""
 
 import pandas as pd
 import pytest
