@@ -106,3 +106,14 @@ def test_predictor_loading(spec):
     from marketbars.operators.series import load_predictor
 
     assert hasattr(load_predictor(spec), "predict")
+
+
+def test_encoders_round_trip_on_odd_rows(spark, odd):
+    test_encoded_trades_parse_back_exactly(spark, odd)
+    test_encoded_depth_matches_flattened_levels(spark, odd)
+
+
+def test_approximate_figures_on_odd_rows(spark, odd):
+    test_trade_size_quantiles_within_rank_error(spark, odd)
+    test_capture_latency_within_rank_error(spark, odd)
+    test_active_symbols_within_error(spark, odd)
