@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.llm import chat, curriculum, domain_score, exact_dedup, packing, quality_model, rules, warc
+from marketbars.llm import chat, curriculum, domain_score, exact_dedup, near_duplicates as near, packing, quality_model, rules, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +25,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_model.score_quality(_table(spark, folder, "documents"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return near.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The rule ledger of all documents with the current policy's verdict."""
     return rules.judge(_table(spark, folder, "documents"))
