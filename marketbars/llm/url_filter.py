@@ -18,6 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TRAINING_ROWS = 20_000
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -43,7 +44,7 @@ def matching_rule(rules: Mapping[str, str]) -> Column:
     return F.coalesce(*found)
 
 
-@F.pandas_udf(", ".join(f"{name} double" for name in LEXICAL))
+@F.pandas_udf(T.StructType([T.StructField(name, T.DoubleType()) for name in LEXICAL]))
 def _lexical(url: pd.Series, host: pd.Series, path: pd.Series) -> pd.DataFrame:
     def entropy(text: str) -> float:
         return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
