@@ -111,22 +111,38 @@ def maybe_near(counts: np.ndarray) -> np.ndarray:
     return near
 
 
-def near(sets: list[np.ndarray]) -> np.ndarray:
-    """Pairs of sets with 100 * intersection >= 80 * union."""
+def linked(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, the first that it is connected to by links of 100 * intersection >= 80 * union.
+
+    The set whose shingles are the most common is the pivot. What is linked to the pivot is one group
+    already, so only the rest is compared with all sets.
+    """
     sizes = np.array([len(s) for s in sets])
-    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row, shared = np.repeat(np.arange(len(sets)), sizes), count[column] > 1
+    pivot = int(np.argmax(np.bincount(row, count[column]) / sizes))
     row, column = row[shared], (np.cumsum(count > 1) - 1)[column[shared]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    common = np.zeros((len(sets), len(sets)))
-    width = max(1, 4_000_000 // len(sets))
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        a, b = np.searchsorted(column, (start, start + width))
-        part = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), dtype=np.float32)
-        part[row[a:b], column[a:b] - start] = 1
-        common += part @ part.T
-    return 9 * common >= 4 * (sizes[:, None] + sizes[None, :])
+    columns = int(column[-1]) + 1 if len(column) else 0
+    in_pivot = np.zeros(columns, dtype=bool)
+    in_pivot[column[row == pivot]] = True
+    ball = 9 * np.bincount(row[in_pivot[column]], minlength=len(sets)) >= 4 * (sizes + sizes[pivot])
+    ball[pivot] = True
+    rest = np.flatnonzero(~ball)
+    near = np.zeros((len(sets), len(sets)), dtype=bool)
+    near[pivot, ball] = near[ball, pivot] = True
+    if len(rest):
+        common = np.zeros((len(rest), len(sets)), dtype=np.float32)
+        width = max(1, 4_000_000 // len(sets))
+        for start in range(0, columns, width):
+            a, b = np.searchsorted(column, (start, start + width))
+            part = np.zeros((len(sets), min(width, columns - start)), dtype=np.float32)
+            part[row[a:b], column[a:b] - start] = 1
+            common += part[rest] @ part.T
+        near[rest] = 9 * common >= 4 * (sizes[rest, None] + sizes[None, :])
+        near[:, rest] = near[rest].T
+    return connected(near)
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -147,33 +163,31 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _links(rows: DataFrame, size: str, limit: int, compare: Callable[[pa.ChunkedArray], np.ndarray]) -> DataFrame:
-    """Links that hold together what ``compare`` finds near within each region.
+def _links(members: DataFrame, limit: int, data: DataFrame, group: Callable[[pa.ChunkedArray], np.ndarray]) -> DataFrame:
+    """Links that hold together what ``group`` finds connected within each region.
 
-    ``rows`` has region, doc_id, data and the column ``size``, whose sum a task may hold up to
-    ``limit``. A larger region is dealt into blocks, and each pair of blocks goes to a task.
+    ``members`` has region, doc_id and size, of which a task may hold up to ``limit`` in sum; a larger
+    region is dealt into blocks, and each pair of blocks goes to a task. ``data`` has doc_id and data.
     """
-    totals = rows.groupBy("region").agg(F.ceil(F.sum(size) / limit).alias("blocks"), F.count("*").alias("members"))
+    totals = members.groupBy("region").agg(F.ceil(F.sum("size") / limit).alias("blocks"), F.count("*").alias("members"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: F.struct(F.least(own, b), F.greatest(own, b)))
-    dealt = (
-        rows.join(totals.filter("members > 1"), "region")
-        .select("region", "doc_id", "data", F.explode(pairs).alias("pair"))
-        .select(F.xxhash64("region", "pair").alias("task"), "doc_id", "data")
-    )
+    tasks = members.join(totals.filter("members > 1"), "region").select("region", "doc_id", F.explode(pairs).alias("pair"))
+    dealt = data.join(tasks.select("doc_id", F.xxhash64("region", "pair").alias("task")).hint("merge"), "doc_id")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
-        for group in _groups(batches):
-            if group.num_rows > 1:
-                ids = group.column("doc_id").to_numpy()
-                root = ids[connected(compare(group.column("data")))]
+        for rows in _groups(batches):
+            if rows.num_rows > 1:
+                ids = rows.column("doc_id").to_numpy()
+                root = ids[group(rows.column("data"))]
                 a.append(ids[ids != root])
                 b.append(root[ids != root])
         if a:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
 
-    return dealt.repartition("task").sortWithinPartitions("task", "doc_id").mapInArrow(run, "a long, b long")
+    dealt = dealt.select("task", "doc_id", "data").repartition("task").sortWithinPartitions("task", "doc_id")
+    return dealt.mapInArrow(run, "a long, b long")
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +229,8 @@ def _regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.append(ids[0] if new[0] or pivot is None else pivot, ids[new] if not new[0] else ids[new][1:])
         pivots = first[run - run[0]]
         content, pivot = keys[-1], pivots[-1]
-        found = np.unique(np.stack([pivots, ids], axis=1)[pivots != ids], axis=0)
+        found = np.stack([pivots, ids], axis=1)[pivots != ids]
+        found = np.unique(np.concatenate([found, found[:, [0, 0]]]), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (found[:, 0], found[:, 1])], ["region", "doc_id"])
 
 
@@ -239,29 +254,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     contents = known.mapInArrow(_contents, "content long, doc_id long")
     regions = contents.repartition("content").sortWithinPartitions("content", "doc_id").mapInArrow(_regions, "region long, doc_id long")
-    regions = regions.distinct()
-    regions = regions.union(regions.select("region", "region").distinct())
     first_id = F.coalesce("first_id", "doc_id").alias("doc_id")
-    members = materialize(regions.join(copies, "doc_id", "left").select("region", first_id).distinct(), "regions")
-    compared = members.join(filled.select("doc_id", "data"), "doc_id").withColumn("one", F.lit(1))
-    coarse = components(_links(compared, "one", REGION_DOCUMENTS, _compare_counts))
+    members = regions.distinct().join(copies, "doc_id", "left").select("region", first_id).distinct().withColumn("size", F.lit(1))
+    members = materialize(members, "regions")
+    coarse = components(_links(members, REGION_DOCUMENTS, filled.select("doc_id", "data"), _group_by_counts))
 
     inside = coarse.select(F.col("node").alias("doc_id"), F.col("root").alias("region"))
-    inside = inside.union(coarse.select("root", "root").distinct())
-    texts = known.join(inside, "doc_id").select("region", "doc_id", F.col("text").alias("data"), (F.length("text") / 5 + 1).alias("words"))
-    links = _links(texts, "words", REGION_SHINGLES, _compare_texts)
-    grouped = components(links.union(copies))
+    inside = inside.union(coarse.select("root", "root").distinct()).join(filled.select("doc_id", F.col("n_shingles").alias("size")), "doc_id")
+    texts = known.select("doc_id", F.col("text").alias("data"))
+    grouped = components(_links(inside, REGION_SHINGLES, texts, _group_by_texts).union(copies))
     return described.join(grouped, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
     )
 
 
-def _compare_counts(data: pa.ChunkedArray) -> np.ndarray:
-    return maybe_near(np.stack([np.frombuffer(row.as_py(), dtype=np.int32) for row in data]))
+def _group_by_counts(data: pa.ChunkedArray) -> np.ndarray:
+    return connected(maybe_near(np.stack([np.frombuffer(row.as_py(), dtype=np.int32) for row in data])))
 
 
-def _compare_texts(data: pa.ChunkedArray) -> np.ndarray:
-    return near([shingles(row.as_py()) for row in data])
+def _group_by_texts(data: pa.ChunkedArray) -> np.ndarray:
+    return linked([shingles(row.as_py()) for row in data])
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
