@@ -8,6 +8,7 @@ what it reads, a bounded number of tokens at a time, so nothing is shuffled.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import os
 import zlib
@@ -22,7 +23,7 @@ from marketbars.llm.text import utf8
 
 LENGTH = 2048
 CHUNK_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 MARKS = ".,;:!?"
 
 PIECE = {
@@ -98,6 +99,12 @@ class WordEncoder:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder per Python worker, so the tasks it runs one after another share the known words."""
+    return WordEncoder(definition)
+
+
 def assign(lengths: list[int], capacity: int = LENGTH, quadratic: float = 1 / LENGTH) -> list[tuple[int, int, int, int, int]]:
     """Pack documents of the given lengths; returns (document, start, length, sequence, offset).
 
@@ -169,7 +176,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH, en
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_id = WordEncoder(definition.value), TaskContext.get().partitionId() << 33
+        encoder, next_id = word_encoder(definition.value), TaskContext.get().partitionId() << 33
         for ids, coded in _chunks(batches, encoder, end_id):
             pieces = assign([len(data) // 4 for data in coded], length, 1 / length)
             rows = [
