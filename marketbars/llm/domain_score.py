@@ -19,6 +19,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from marketbars.llm.text import utf8
+from marketbars.session import materialize
 
 BLOCK_BYTES = 16 * 1024 * 1024
 CONTEXT = 3
@@ -83,7 +84,7 @@ def score_against_target(docs: DataFrame, target: DataFrame, block_bytes: int =
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     rows = docs.select(block, "doc_id", utf8("text").alias("text"))
     members = target.select(block, F.col("doc_id").alias("target_id")).dropna().distinct()
-    counts = rows.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(_count_block, _COUNTS)
+    counts = materialize(rows.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(_count_block, _COUNTS), "gram_counts")
     everywhere = W.partitionBy("gram")
     model = counts.select(
         "block", "gram", F.sum("in_all").over(everywhere).alias("in_all"), F.sum("in_target").over(everywhere).alias("in_target")
