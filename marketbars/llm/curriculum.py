@@ -135,14 +135,15 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     """
     plan = plan_mix(docs, **options)
     copies = plan.select(
-        F.col("doc_id").alias("_id"),
-        "position",
-        F.round(F.try_divide("taken", "size")).cast("int").alias("_copies"),
-    ).filter("_copies > 0").dropDuplicates(["_id"])
+        F.col("doc_id").alias("_mix_id"),
+        F.col("position").alias("_mix_position"),
+        F.round(F.try_divide("taken", "size")).cast("int").alias("_mix_copies"),
+    )
+    copies = copies.filter("_mix_copies > 0").dropDuplicates(["_mix_id"])
     return (
-        docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .repartitionByRange("position", "_copy", "_id")
-        .sortWithinPartitions("position", "_copy")
+        docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mix_id"]))
+        .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
+        .repartitionByRange("_mix_position", "_mix_copy", "_mix_id")
+        .sortWithinPartitions("_mix_position", "_mix_copy")
         .select(*[docs[c] for c in docs.columns])
     )
