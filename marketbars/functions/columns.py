@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A decimal number as JSON or a numeric string writes it: optional sign, digits with an optional
 # fraction, optional exponent. No spaces, no thousands separators, no NaN or Infinity.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole number without fraction or exponent.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# The epoch milliseconds that a timestamp can hold: the years 1 to 9999.
+TIMESTAMP_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 
@@ -49,6 +52,16 @@ def json_integer(text: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
+def is_instant(ms: Column | str) -> Column:
+    """Whether a timestamp can hold these epoch milliseconds."""
+    return _col(ms).between(*TIMESTAMP_MILLIS)
+
+
+def event_instant(ms: Column | str) -> Column:
+    """Epoch milliseconds to an instant; null for those that no timestamp can hold."""
+    return F.when(is_instant(ms), F.timestamp_millis(_col(ms)))
+
+
 def floor_millis(ms: Column | str, width_ms: int) -> Column:
     """Epoch milliseconds floored to a multiple of ``width_ms`` (UTC-aligned windows)."""
     m = _col(ms)
@@ -70,6 +83,22 @@ def utc_to_millis(ts: Column | str) -> Column:
     return F.timestamp_diff("MILLISECOND", _epoch_utc(), _col(ts))
 
 
+def json_value(text: Column | str, kind: T.DataType) -> Column:
+    """The value of a text that is exactly one JSON value of this type; null for anything else.
+
+    Spark's reader stops after the first value, so the text is read as the only element of an array:
+    then text after the value, or a second value, is an error.
+    """
+    found = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(kind), {"allowSingleQuotes": "false"})
+    # The lambda gives the parsed array a name, so it is parsed once for both uses.
+    return F.transform(F.array(found), lambda values: F.when(F.size(values) == 1, F.get(values, F.lit(0))))[0]
+
+
+def json_object(text: Column | str, schema: T.StructType) -> Column:
+    """As ``json_value``, for one JSON object."""
+    return json_value(text, schema)
+
+
 def with_parsed(df: DataFrame, expr: Column, name: str) -> DataFrame:
     """Add ``expr`` (an expensive parse such as ``from_json``) as column ``name``, evaluated once.
 

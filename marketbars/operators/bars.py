@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions import instant_to_utc
+from marketbars.functions import event_instant, instant_to_utc
 from marketbars.schemas import LIQUIDITY_COLUMNS, TRADE_BAR_COLUMNS
 from marketbars.sources.topics import TRADE_ORDER
 
@@ -32,7 +32,7 @@ def _order_key(order_by: Sequence[str | Column]) -> Column:
 def _with_event_time(df: DataFrame) -> DataFrame:
     if "event_time" in df.columns:
         return df
-    return df.withColumn("event_time", F.timestamp_millis("ts"))
+    return df.withColumn("event_time", event_instant("ts"))
 
 
 def bar_state(

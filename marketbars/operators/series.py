@@ -170,7 +170,12 @@ def load_predictor(spec: str) -> Predictor:
     return getattr(importlib.import_module(module), attr)()
 
 
-def _predict_groups(framed: DataFrame, predictor_spec: str, max_context: int) -> DataFrame:
+def _check_context(lookback: int, max_context: int) -> None:
+    if lookback > max_context:
+        raise ValueError(f"lookback {lookback} is more than the predictor's context of {max_context} bars")
+
+
+def _predict_groups(framed: DataFrame, predictor_spec: str) -> DataFrame:
     """Apply the predictor per symbol to rows with ``role``; returns one OHLCV row per horizon row."""
     blanked = framed.select(
         "symbol",
@@ -182,7 +187,7 @@ def _predict_groups(framed: DataFrame, predictor_spec: str, max_context: int) ->
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         predictor = _worker_predictor(predictor_spec)
         pdf = pdf.sort_values("timestamp")
-        ctx = pdf[pdf["role"] == CONTEXT][["timestamp", *OHLCV_VALUES]].tail(max_context).reset_index(drop=True)
+        ctx = pdf[pdf["role"] == CONTEXT][["timestamp", *OHLCV_VALUES]].reset_index(drop=True)
         hz = pdf[pdf["role"] == HORIZON]["timestamp"].reset_index(drop=True)
         if len(ctx) == 0 or len(hz) == 0:
             return pd.DataFrame(columns=[f.name for f in OHLCV.fields])
@@ -212,8 +217,10 @@ def forecast_bars(
     max_context: int = MAX_CONTEXT,
 ) -> DataFrame:
     """Forecast each symbol at the timestamps of bars lookback+1..lookback+pred_len from bars
-    1..lookback (the hold-out layout). Symbols with fewer than lookback+pred_len bars are skipped."""
-    return _predict_groups(split_series(series, lookback, pred_len), predictor, max_context)
+    1..lookback (the hold-out layout). Symbols with fewer than lookback+pred_len bars are skipped.
+    A lookback above ``max_context``, the most that a predictor takes, is an error."""
+    _check_context(lookback, max_context)
+    return _predict_groups(split_series(series, lookback, pred_len), predictor)
 
 
 def forecast_ahead(
@@ -226,6 +233,7 @@ def forecast_ahead(
 ) -> DataFrame:
     """Forecast ``horizon`` steps after each symbol's latest bar from its latest ``lookback`` bars.
     Symbols with fewer than ``lookback`` bars are skipped."""
+    _check_context(lookback, max_context)
     ctx = last_bars(series, lookback).where(F.col("bars_kept") >= lookback)
     ctx_rows = ctx.select("symbol", "timestamp", F.lit(CONTEXT).alias("role"), *OHLCV_VALUES)
     future = (
@@ -238,7 +246,7 @@ def forecast_ahead(
             *[F.lit(None).cast("double").alias(c) for c in OHLCV_VALUES],
         )
     )
-    return _predict_groups(ctx_rows.unionByName(future), predictor, max_context)
+    return _predict_groups(ctx_rows.unionByName(future), predictor)
 
 
 def holdout_error(series: DataFrame, forecast: DataFrame, pred_len: int = PRED_LEN) -> DataFrame:

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions import floor_millis
+from marketbars.functions import event_instant, floor_millis
 from marketbars.sources.topics import ARRIVAL_ORDER
 
 WATERMARK_DELAY_MS = 5_000
@@ -44,19 +44,15 @@ def arrival_watermarks(
     ignored, as a stream ignores records it cannot time."""
     before = Window.unboundedPreceding, -1
     rows = records.withColumn("_b0", F.floor(F.unix_micros("msg_ts") / F.lit(levels[0])).cast("bigint"))
-    # Stated here so the rows and the summaries carry the same filters and share one exchange.
-    rows = rows.where(F.col("_b0").isNotNull())
+    maxima = rows = rows.where(F.col("_b0").isNotNull())
     in_bucket = Window.partitionBy("_b0").orderBy(*arrival)
     rows = rows.select(
         "*",
         F.max(event_ms).over(in_bucket.rowsBetween(*before)).alias("_run"),
-        F.max(event_ms).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_bmax"),
-        F.row_number().over(in_bucket).alias("_pos"),
     )
-    # Summaries: one row per bucket with its maximum, and its exclusive prefix within its parent.
-    # The finest summary is taken from the windowed rows themselves (first row of each bucket),
-    # so the input is read, parsed and shuffled once for both the rows and the summaries.
-    current = rows.where(F.col("_pos") == 1).select(F.col("_b0").alias("_b"), F.col("_bmax").alias("_m"))
+    # Summaries: one row per bucket with its maximum, combined before the shuffle, and its exclusive
+    # prefix within its parent.
+    current = maxima.groupBy(F.col("_b0").alias("_b")).agg(F.max(event_ms).alias("_m"))
     prefixes = []
     for child, parent in zip(levels, levels[1:]):
         current = current.withColumn("_p", F.floor(F.col("_b") / F.lit(parent // child)).cast("bigint"))
@@ -73,7 +69,7 @@ def arrival_watermarks(
         )
     out = rows.join(earlier.withColumnRenamed("_b", "_b0"), on="_b0", how="left")
     return out.withColumn("watermark_ms", F.greatest("_before", "_run") - F.lit(delay_ms)).drop(
-        "_b0", "_run", "_bmax", "_pos", "_before"
+        "_b0", "_run", "_before"
     )
 
 
@@ -101,4 +97,4 @@ def book_watermarks(messages_with_levels: DataFrame, delay_ms: int = WATERMARK_D
     ).withColumn("event_ms", F.array_max(F.transform("c", lambda lv: lv["ts"])))
     wm = arrival_watermarks(per_msg, delay_ms=delay_ms)
     levels = wm.select("partition_id", "msg_offset", "msg_ts", "watermark_ms", F.inline("c"))
-    return levels.withColumn("event_time", F.timestamp_millis("ts")).withColumn("late", is_late())
+    return levels.withColumn("event_time", event_instant("ts")).withColumn("late", is_late())

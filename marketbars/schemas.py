@@ -28,19 +28,18 @@ TOPIC_RECORD = T.StructType(
 
 # JSON payloads, read field by field as text so that numbers quoted or not, and values of the
 # wrong JSON type, can be classified by the caller instead of nulling the whole record.
-CORRUPT_COLUMN = "_corrupt"
 TRADE_FRAME_JSON = T.StructType(
-    [T.StructField(k, T.StringType()) for k in ("T", "p", "q", "m", CORRUPT_COLUMN)]
+    [T.StructField(k, T.StringType()) for k in ("T", "p", "q", "m")]
 )
 DEPTH_FRAME_JSON = T.StructType(
     [
         T.StructField("bids", T.ArrayType(T.ArrayType(T.StringType()))),
         T.StructField("asks", T.ArrayType(T.ArrayType(T.StringType()))),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
+DEPTH_FRAME_TEXTS = T.StructType([T.StructField(k, T.ArrayType(T.StringType())) for k in ("bids", "asks")])
 TRADE_MESSAGE_JSON = T.StructType(
-    [T.StructField(k, T.StringType()) for k in ("symbol", "ts", "price", "qty", "side", CORRUPT_COLUMN)]
+    [T.StructField(k, T.StringType()) for k in ("symbol", "ts", "price", "qty", "side")]
 )
 BOOK_LEVEL_JSON = T.StructType(
     [T.StructField(k, T.StringType()) for k in ("symbol", "ts", "price", "qty", "order_type")]

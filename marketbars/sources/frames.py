@@ -15,10 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions import finite_number, json_integer, with_parsed
-from marketbars.schemas import CORRUPT_COLUMN, DEPTH_FRAME_JSON, TRADE_FRAME_JSON
-
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
+from marketbars.functions import finite_number, is_instant, json_integer, json_object, with_parsed
+from marketbars.schemas import DEPTH_FRAME_JSON, DEPTH_FRAME_TEXTS, TRADE_FRAME_JSON
 
 # Reject reasons, in the order they are tested.
 MALFORMED = "malformed"
@@ -35,22 +33,23 @@ def parse_trade_frames(frames: DataFrame) -> DataFrame:
     Output: the envelope columns (symbol as captured), ``norm_symbol`` (upper case), ``ts``,
     ``price``, ``qty``, ``side`` and ``reason``. Reasons are tested in order: ``malformed``
     (null or not a JSON object), ``missing_field`` (T, p, q or m absent or null, or m not a
-    boolean), ``bad_number`` (p or q not a finite decimal number, or T not an integer).
+    boolean), ``bad_number`` (p or q not a finite decimal number, or T not an integer
+    that a timestamp can hold).
     Zero and negative quantities are valid.
     """
-    parsed = with_parsed(frames, F.from_json("value", TRADE_FRAME_JSON, _JSON_OPTIONS), "_j")
+    parsed = with_parsed(frames, json_object("value", TRADE_FRAME_JSON), "_j")
     raw = {k: F.col(f"_j.{k}") for k in ("T", "p", "q", "m")}
     ts = json_integer(raw["T"])
     price = finite_number(raw["p"])
     qty = finite_number(raw["q"])
     maker = F.when(raw["m"] == "true", F.lit(True)).when(raw["m"] == "false", F.lit(False))
     reason = (
-        F.when(F.col("_j").isNull() | F.col(f"_j.{CORRUPT_COLUMN}").isNotNull(), F.lit(MALFORMED))
+        F.when(F.col("_j").isNull(), F.lit(MALFORMED))
         .when(
             raw["T"].isNull() | raw["p"].isNull() | raw["q"].isNull() | raw["m"].isNull() | maker.isNull(),
             F.lit(MISSING_FIELD),
         )
-        .when(price.isNull() | qty.isNull() | ts.isNull(), F.lit(BAD_NUMBER))
+        .when(price.isNull() | qty.isNull() | ts.isNull() | ~is_instant(ts), F.lit(BAD_NUMBER))
     )
     return parsed.select(
         *frames.columns,
@@ -94,6 +93,11 @@ def _side_levels(arr: Column, order_type: str) -> Column:
     )
 
 
+def _pairs(texts: Column) -> Column:
+    """Levels given as JSON texts; null for those that are no arrays."""
+    return F.transform(texts, lambda e: F.from_json(e, "array<string>"))
+
+
 def parse_depth_frames(frames: DataFrame) -> DataFrame:
     """Every depth frame with a frame ``reason`` (null when usable) and all its ``levels``.
 
@@ -101,9 +105,13 @@ def parse_depth_frames(frames: DataFrame) -> DataFrame:
     valid when its first two entries are finite decimal numbers. Output keeps the envelope
     columns and adds ``norm_symbol``.
     """
-    parsed = with_parsed(frames, F.from_json("value", DEPTH_FRAME_JSON, _JSON_OPTIONS), "_j")
-    malformed = F.col("_j").isNull() | F.col(f"_j.{CORRUPT_COLUMN}").isNotNull()
-    bids, asks = F.col("_j.bids"), F.col("_j.asks")
+    parsed = with_parsed(frames, json_object("value", DEPTH_FRAME_JSON), "_j")
+    malformed = F.col("_j").isNull()
+    # One level that is no array makes the reader give up the whole side; such frames are read again
+    # with their levels as texts, so that only the bad level is lost.
+    unread = ~malformed & (F.col("_j.bids").isNull() | F.col("_j.asks").isNull())
+    parsed = with_parsed(parsed, F.when(unread, json_object("value", DEPTH_FRAME_TEXTS)), "_texts")
+    bids, asks = (F.coalesce(f"_j.{side}", _pairs(F.col(f"_texts.{side}"))) for side in ("bids", "asks"))
     reason = F.when(malformed, F.lit(MALFORMED)).when(bids.isNull() | asks.isNull(), F.lit(MISSING_FIELD))
     levels = F.transform(
         F.concat(_side_levels(bids, "bid"), _side_levels(asks, "ask")),

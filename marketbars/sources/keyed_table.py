@@ -1,14 +1,16 @@
 """A keyed result table on plain Parquet with replay-safe merges.
 
-Spark's Parquet writer has no MERGE. The table is therefore kept as numbered versions under one
-folder: ``<path>/version=<n>/``. Version 0 is the table as created; each merge writes only the
-incoming rows, as the next version. The current table is, per key, the row of the highest
-version. So a merge costs a write of the batch, not a rewrite of the table, and replaying a merge
-under a version number that has already been committed is skipped, which changes nothing.
+Spark's Parquet writer has no MERGE. The table is therefore kept as numbered versions: each merge
+writes only the incoming rows, as the next version, and the current table is, per key, the row of
+the highest version. So a merge costs a write of the batch, not a rewrite of the table.
 
-A merge with ``rewrite=True`` (and ``compact``) writes its version as the whole current table and
-records it as the table's base: readers then read only the base and later versions, which
-partition pruning turns into a scan of a bounded number of folders however long the table lives.
+``compact`` and ``reset`` start a new generation, a folder whose first version holds the whole
+table: ``<path>/base=<g>/version=<n>/``. Readers list and scan the latest generation only, however
+long the table lives. Compact from one place at a time.
+
+A version number belongs to one write. A writer that may repeat a write, as a stream does after a
+failure, names itself and its batch; the table remembers the version of each writer's last batch,
+so a repeated batch finds its own version again and never that of another writer.
 
 For a database target, write each batch to a staging table over JDBC and run one ``MERGE``
 statement there; the versioned folder is the default because it needs no server.
@@ -22,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbars.session import list_subdirs, path_exists, read_text_file, write_text_file
+from marketbars.session import create_marker, list_names, path_exists, read_text_file, write_text_file
 
 VERSION = "version"
-BASE_MARKER = "_base_version"
+BASE = "base"
+RESERVED_PER_FOLDER = 1000
 
 
 class KeyedTable:
@@ -38,80 +41,108 @@ class KeyedTable:
         self.keys = tuple(keys)
         self.columns = tuple(f.name for f in schema.fields)
 
-    # -- writing ---------------------------------------------------------------------------
-    def _version_dir(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
+    # -- versions --------------------------------------------------------------------------
+    def _generation(self, version: int | None = None) -> int:
+        """The latest generation, or the one that ``version`` belongs to."""
+        started = [int(n.split("=", 1)[1]) for n in list_names(self.spark, self.path) if n.startswith(f"{BASE}=")]
+        for g in sorted(started, reverse=True):
+            if (version is None or g <= version) and path_exists(self.spark, f"{self._dir(g, g)}/_SUCCESS"):
+                return g
+        return 0
+
+    def _dir(self, generation: int, version: int) -> str:
+        return f"{self.path}/{BASE}={generation}/{VERSION}={version}"
 
     def committed(self, version: int) -> bool:
         """True when a write of ``version`` completed (Spark's success marker is present)."""
-        return path_exists(self.spark, f"{self._version_dir(version)}/_SUCCESS")
+        return path_exists(self.spark, f"{self._dir(self._generation(version), version)}/_SUCCESS")
 
-    def _write_version(self, rows: DataFrame, version: int) -> None:
-        if self.committed(version):
-            return
+    def versions(self) -> list[int]:
+        """The versions that readers combine."""
+        names = list_names(self.spark, f"{self.path}/{BASE}={self._generation()}")
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{VERSION}="))
+
+    def _reserve(self) -> int:
+        """A version number that no other write has or will get."""
+        root = f"{self.path}/_reserved"
+        folders = [int(n) for n in list_names(self.spark, root)]
+        taken = [int(n) for n in list_names(self.spark, f"{root}/{max(folders)}") if n.isdigit()] if folders else []
+        version = max([0, *taken, *self.versions()]) + 1
+        while not create_marker(self.spark, f"{root}/{version // RESERVED_PER_FOLDER}/{version}"):
+            version += 1
+        return version
+
+    def base_version(self) -> int:
+        """The latest version that holds the whole table."""
+        return self._generation()
+
+    # -- writing ---------------------------------------------------------------------------
+    def _write(self, rows: DataFrame, generation: int, version: int) -> None:
         # Only an unfinished attempt of this same version can be in the way; it is replaced.
-        rows.select(*self.columns).write.mode("overwrite").parquet(self._version_dir(version))
+        rows.select(*self.columns).write.mode("overwrite").parquet(self._dir(generation, version))
 
     def create(self, initial: DataFrame | None = None) -> KeyedTable:
         """Create the table as version 0 holding ``initial`` (or no rows).
 
-        Fails if ``path`` already exists: an existing table is never overwritten.
+        Fails if the table already exists: an existing table is never overwritten.
         """
         if initial is None:
             initial = self.spark.createDataFrame([], self.schema)
-        initial.select(*self.columns).write.mode("errorifexists").parquet(self._version_dir(0))
+        initial.select(*self.columns).write.mode("errorifexists").parquet(self._dir(0, 0))
         return self
 
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_subdirs(self.spark, self.path):
-            if name.startswith(f"{VERSION}="):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def next_version(self) -> int:
-        v = self.versions()
-        return (v[-1] + 1) if v else 1
-
-    def merge(self, rows: DataFrame, version: int | None = None, rewrite: bool = False) -> int:
-        """Upsert ``rows`` on the key: each key's row replaces any earlier one.
-
-        Returns the version. Passing the version of an earlier, committed merge is a no-op;
-        stream jobs pass their micro-batch id for exactly that reason. With ``rewrite`` the
-        version holds the whole resulting table and becomes the base that readers start from.
+    def reset(self, initial: DataFrame | None = None) -> int:
+        """Replace all rows of the existing table by ``initial`` (or no rows); returns the version."""
+        version = self._reserve()
+        rows = self.spark.createDataFrame([], self.schema) if initial is None else initial
+        self._write(rows, version, version)
+        return version
+
+    def merge(self, rows: DataFrame, version: int | None = None, writer: str | None = None, batch_id: int = 0) -> int:
+        """Upsert ``rows`` on the key: each key's row replaces any earlier one. Returns the version.
+
+        ``writer`` and ``batch_id`` name a write that may be repeated. A repeated write whose version
+        is complete changes nothing, but its rows are still computed, because a streaming aggregate
+        must commit its state. A job that is a table's only writer may number its versions itself.
         ``rows`` must hold at most one row per key.
         """
-        v = self.next_version() if version is None else version
-        if not rewrite:
-            self._write_version(rows, v)
-            return v
-        if not self.committed(v):
-            kept = self.read(before_version=v).join(rows.select(*self.keys), on=list(self.keys), how="left_anti")
-            self._write_version(kept.unionByName(rows.select(*self.columns)), v)
-        if self.base_version() < v:
-            write_text_file(self.spark, f"{self.path}/{BASE_MARKER}", str(v))
-        return v
+        if version is None:
+            version = self._reserve() if writer is None else self._version_of(writer, batch_id)
+        if self.committed(version):
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._write(rows, self._generation(version), version)
+        return version
+
+    def _version_of(self, writer: str, batch_id: int) -> int:
+        """The version of a writer's batch: the one it had before, if this is its last batch again."""
+        path = f"{self.path}/_writers/{writer}"
+        last = (read_text_file(self.spark, path) or "").split()
+        if last and int(last[0]) == batch_id:
+            return int(last[1])
+        version = self._reserve()
+        write_text_file(self.spark, path, f"{batch_id} {version}")
+        return version
 
-    def base_version(self) -> int:
-        """The latest version that holds the whole table (0 until a rewrite)."""
-        text = read_text_file(self.spark, f"{self.path}/{BASE_MARKER}")
-        return int(text.strip()) if text else 0
+    def compact(self) -> int:
+        """Write the current table as the start of a new generation and return its version.
+
+        Earlier generations stay in place, and a retention job may delete them.
+        """
+        version = self._reserve()
+        self._write(self.read(before_version=version), version, version)
+        return version
 
     # -- reading ---------------------------------------------------------------------------
     def version_rows(self, version: int) -> DataFrame:
         """The rows written by one merge, as stored."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{VERSION}={version}")
+        return self.spark.read.schema(self.schema).parquet(self._dir(self._generation(version), version))
 
     def _log(self, before_version: int | None = None) -> DataFrame:
-        log = self.spark.read.schema(
-            T.StructType(self.schema.fields + [T.StructField(VERSION, T.IntegerType())])
-        ).parquet(self.path)
-        base = self.base_version()
-        if before_version is not None:
-            log = log.where(F.col(VERSION) < before_version)  # partition pruning
-            if before_version <= base:
-                base = 0  # reading the past: the current base is too new
-        return log.where(F.col(VERSION) >= base)
+        generation = self._generation(None if before_version is None else before_version - 1)
+        schema = T.StructType(self.schema.fields + [T.StructField(VERSION, T.IntegerType())])
+        log = self.spark.read.schema(schema).parquet(f"{self.path}/{BASE}={generation}")
+        return log if before_version is None else log.where(F.col(VERSION) < before_version)
 
     def read(self, before_version: int | None = None) -> DataFrame:
         """The current table: per key, the row of the highest version (optionally as of before
@@ -124,11 +155,3 @@ class KeyedTable:
         return latest.select(*[F.col(k) for k in self.keys], *[F.col(f"_row.{c}").alias(c) for c in values]).select(
             *self.columns
         )
-
-    def compact(self) -> int:
-        """Write the current table as a new base version and return its number.
-
-        Readers skip the versions below it from then on; they stay in place, and a retention job
-        may delete them.
-        """
-        return self.merge(self.spark.createDataFrame([], self.schema), rewrite=True)

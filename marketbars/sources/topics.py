@@ -3,18 +3,17 @@
 
 Decoding never drops or fails a record. A field is null when the value is not JSON of the
 expected shape or the key is absent; ``counting`` marks the trades and levels the aggregation
-jobs use (non-null symbol and integer ``ts``).
+jobs use (non-null symbol and an integer ``ts`` that a timestamp can hold).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketbars.functions import json_integer, json_number, with_parsed
-from marketbars.schemas import BOOK_MESSAGE_JSON, CORRUPT_COLUMN, TRADE_MESSAGE_JSON
-
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
+from marketbars.functions import event_instant, is_instant, json_integer, json_number, json_object, json_value, with_parsed
+from marketbars.schemas import BOOK_LEVEL_JSON, BOOK_MESSAGE_JSON, TRADE_MESSAGE_JSON
 
 # Arrival order of topic records, and the order of trades within a bar.
 ARRIVAL_ORDER = ("msg_ts", "partition_id", "msg_offset")
@@ -22,8 +21,8 @@ TRADE_ORDER = ("ts",) + ARRIVAL_ORDER
 
 
 def parse_trade_value(value: Column | str = "value") -> Column:
-    """The JSON object of a trade record as a struct of text fields (``_corrupt`` set when it is not one)."""
-    return F.from_json(value, TRADE_MESSAGE_JSON, _JSON_OPTIONS)
+    """The JSON object of a trade record as a struct of text fields (null when it is not one)."""
+    return json_object(value, TRADE_MESSAGE_JSON)
 
 
 def decode_trade_messages(messages: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def decode_trade_messages(messages: DataFrame) -> DataFrame:
 def typed_trades(messages: DataFrame) -> DataFrame:
     """The records with ``is_object`` and the typed trade fields added."""
     parsed = with_parsed(messages, parse_trade_value("value"), "_j")
-    obj = F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT_COLUMN}").isNull()
+    obj = F.col("_j").isNotNull()
     return parsed.select(
         *[c for c in messages.columns],
         obj.alias("is_object"),
@@ -57,7 +56,7 @@ def trade_events(messages: DataFrame) -> DataFrame:
 
     Re-sent copies stay separate trades. Works on batch and streaming input alike.
     """
-    decoded = typed_trades(messages).where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
+    decoded = typed_trades(messages).where(F.col("symbol").isNotNull() & is_instant("ts"))
     return decoded.select(
         "partition_id",
         "msg_offset",
@@ -67,16 +66,25 @@ def trade_events(messages: DataFrame) -> DataFrame:
         "price",
         "qty",
         "side",
-        F.timestamp_millis("ts").alias("event_time"),
+        event_instant("ts").alias("event_time"),
     )
 
 
+def _mixed_levels(text: Column) -> Column:
+    """The levels of an array in which some elements are no objects; those become null levels."""
+    return F.transform(json_value(text, T.ArrayType(T.StringType())), lambda e: json_object(e, BOOK_LEVEL_JSON))
+
+
 def typed_levels(value: Column | str = "value") -> Column:
     """The levels of a book record as ``array<struct<symbol, ts, price, qty, order_type, level_index, counting>>``.
 
     Null when the value does not parse as an array of objects or one object; ``[]`` stays empty.
     """
-    raw = F.from_json(value, BOOK_MESSAGE_JSON)
+    text = F.col(value) if isinstance(value, str) else value
+    single = F.array(json_object(text, BOOK_LEVEL_JSON))
+    raw = F.when(F.ltrim(text).startswith("{"), F.when(single[0].isNotNull(), single)).otherwise(
+        F.coalesce(json_value(text, BOOK_MESSAGE_JSON), _mixed_levels(text))
+    )
     return F.transform(
         raw,
         lambda lv, i: F.struct(
@@ -86,7 +94,7 @@ def typed_levels(value: Column | str = "value") -> Column:
             json_number(lv["qty"]).alias("qty"),
             lv["order_type"].alias("order_type"),
             (i + 1).cast("int").alias("level_index"),
-            (lv["symbol"].isNotNull() & json_integer(lv["ts"]).isNotNull()).alias("counting"),
+            (lv["symbol"].isNotNull() & F.coalesce(is_instant(json_integer(lv["ts"])), F.lit(False))).alias("counting"),
         ),
     )
 
@@ -118,5 +126,5 @@ def book_events(messages: DataFrame) -> DataFrame:
         "price",
         "qty",
         "order_type",
-        F.timestamp_millis("ts").alias("event_time"),
+        event_instant("ts").alias("event_time"),
     )

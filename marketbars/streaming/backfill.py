@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators.bars import bar_state, combine_bar_states, finish_bars
+from marketbars.session import materialize
 from marketbars.sources.keyed_table import KeyedTable
 from marketbars.sources.topics import trade_events
 
@@ -39,7 +40,7 @@ def backfill_slice(messages: DataFrame, bars: KeyedTable, state: KeyedTable, hou
     start = F.timestamp_micros(F.lit(hour * HOUR_MICROS))
     end = F.timestamp_micros(F.lit((hour + 1) * HOUR_MICROS))
     in_hour = (F.col("msg_ts") >= start) & (F.col("msg_ts") < end)
-    slice_state = bar_state(trade_events(messages.where(in_hour)))
+    slice_state = materialize(bar_state(trade_events(messages.where(in_hour))), "backfill_slice")
     touched = slice_state.select(*STATE_KEYS)
     # Only stored bars in the time range this slice touches can merge with it; the range keeps
     # the state scan proportional to the slice (state is written sorted by window start).

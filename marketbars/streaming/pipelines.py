@@ -4,8 +4,8 @@ Each job reads a topic as a stream with its declared schema, decodes it, sets a
 event-time watermark, aggregates per one-minute window and symbol, and writes:
 
 * ``update`` mode into a keyed table: every trigger's revised rows are merged on
-  (window_start, symbol) under a version derived from the micro-batch id, so a batch replayed
-  after a failure rewrites the same version and changes nothing;
+  (window_start, symbol) under a version that belongs to the stream's micro-batch, so a batch
+  replayed after a failure changes nothing, and other writers may merge in between;
 * ``append`` mode into Parquet partitioned by UTC date: each row is written once, when its
   minute is closed by the watermark; the file sink's commit log keeps restarts free of
   duplicate files or rows.
@@ -16,10 +16,13 @@ A stream keeps its progress in a checkpoint folder and resumes from it. Triggers
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketbars.functions import event_instant
 from marketbars.operators.bars import book_liquidity, trade_bars
 from marketbars.session import read_text_file, write_text_file
 from marketbars.sources.frames import flatten_depth, normalize_trades
@@ -36,16 +39,14 @@ def _trigger(writer, available_now: bool, interval: str = TRIGGER_INTERVAL):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _base_version(spark: SparkSession, checkpoint: str, table: KeyedTable) -> int:
-    """The table version of micro-batch 0 of this stream, fixed when the stream first starts
-    and kept beside its checkpoint so a restarted stream writes the same versions."""
-    marker = f"{checkpoint.rstrip('/')}/_table_base_version"
-    text = read_text_file(spark, marker)
-    if text is not None:
-        return int(text.strip())
-    base = table.next_version()
-    write_text_file(spark, marker, str(base))
-    return base
+def _writer_name(spark: SparkSession, checkpoint: str) -> str:
+    """This stream's name as a writer, kept beside its checkpoint so that it survives a restart."""
+    marker = f"{checkpoint.rstrip('/')}/_table_writer"
+    name = read_text_file(spark, marker)
+    if name is None:
+        name = uuid.uuid4().hex
+        write_text_file(spark, marker, name)
+    return name.strip()
 
 
 def upsert_stream(
@@ -57,12 +58,13 @@ def upsert_stream(
     compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Merge each trigger's updated rows of a streaming aggregate into ``table``; every
-    ``compact_every`` micro-batches the merge rewrites the table as a new base."""
-    base = _base_version(rows.sparkSession, checkpoint, table)
+    ``compact_every`` micro-batches the table is compacted."""
+    name_in_table = _writer_name(rows.sparkSession, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rewrite = bool(compact_every) and (batch_id + 1) % compact_every == 0
-        table.merge(batch, version=base + batch_id, rewrite=rewrite)
+        version = table.merge(batch, writer=name_in_table, batch_id=batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0 and table.base_version() < version:
+            table.compact()
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     if name:
@@ -93,7 +95,7 @@ def trade_bar_rows(messages: DataFrame, delay: str | None = WATERMARK_DELAY) ->
 def frame_bar_rows(frames: DataFrame, delay: str | None = WATERMARK_DELAY) -> DataFrame:
     """Streaming one-minute bars straight from captured trade frames: valid frames only, timed
     by trade time, open and close ordered by trade time then capture sequence."""
-    trades = normalize_trades(frames).withColumn("event_time", F.timestamp_millis("ts"))
+    trades = normalize_trades(frames).withColumn("event_time", event_instant("ts"))
     if delay:
         trades = trades.withWatermark("event_time", delay)
     return trade_bars(trades, order_by=("ts", "seq"))
@@ -114,7 +116,7 @@ def start_frame_bars(
 def depth_frame_liquidity_rows(frames: DataFrame, delay: str | None = WATERMARK_DELAY) -> DataFrame:
     """Streaming one-minute liquidity straight from captured depth snapshots, every level timed
     by its snapshot's capture time."""
-    levels = flatten_depth(frames).withColumn("event_time", F.timestamp_millis("ts"))
+    levels = flatten_depth(frames).withColumn("event_time", event_instant("ts"))
     if delay:
         levels = levels.withWatermark("event_time", delay)
     return book_liquidity(levels)

@@ -34,23 +34,28 @@ def test_forecast_results_are_not_empty(spark, small):
     assert forecast.forecast_last_value(spark, small).count() > 0
 
 
-def test_horizon_values_never_reach_the_predictor(spark, small):
-    seen = []
+class NoHorizonValues(ser.LastValuePredictor):
+    """Fails if it is given a bar at or after the times it must forecast, or a context with gaps."""
+
+    def predict(self, context, horizon):
+        assert context["timestamp"].max() < horizon.min()
+        assert not context[["open", "close", "volume"]].isna().any().any()
+        return super().predict(context, horizon)
 
-    class Spy(ser.LastValuePredictor):
-        def predict(self, context, horizon):
-            seen.append(context[["open", "close", "volume"]].isna().sum().sum())
-            return super().predict(context, horizon)
 
+def test_horizon_values_never_reach_the_predictor(spark, small):
     series = ser.ohlcv_series(spark.read.parquet(f"{small}/trade_agg_1min.parquet"))
+    got = ser.forecast_bars(series, f"{__name__}:NoHorizonValues", lookback=5, pred_len=3)
     framed = ser.split_series(series, lookback=5, pred_len=3)
-    rows = framed.where(F.col("symbol") == framed.first()["symbol"]).toPandas()
-    ctx = rows[rows.role == "context"][["timestamp", "open", "high", "low", "close", "volume"]]
-    hz = rows[rows.role == "horizon"]["timestamp"]
-    out = Spy().predict(ctx, hz)
-    assert len(out) == 3 and seen == [0]
-    blanked = ser._predict_groups(framed, "last_value", 512).count()
-    assert blanked == 3 * framed.select("symbol").distinct().count()
+    last = framed.where("role = 'context'").groupBy("symbol").agg(F.max_by("close", "timestamp").alias("close"))
+    assert got.count() == 3 * last.count()
+    assert got.join(last, ["symbol", "close"], "left_anti").count() == 0
+
+
+def test_a_context_longer_than_the_predictor_takes_is_an_error(spark, small):
+    series = ser.ohlcv_series(spark.read.parquet(f"{small}/trade_agg_1min.parquet"))
+    with pytest.raises(ValueError, match="lookback 600"):
+        ser.forecast_bars(series, lookback=600)
 
 
 def test_drift_predictor_shapes():

@@ -206,14 +206,15 @@ def test_keyed_table_rewrite_sets_a_base_that_reads_start_from(spark):
         return spark.createDataFrame([(minute(k), s, v, v, v, v, v, v, v, 0.0) for k, s, v in items], schema)
 
     table = KeyedTable(spark, path, TRADE_BAR, KEY_COLUMNS).create(rows((0, "A", 1.0), (1, "A", 1.0)))
-    table.merge(rows((0, "A", 2.0)), version=1)
-    table.merge(rows((2, "B", 3.0)), version=2, rewrite=True)
-    table.merge(rows((2, "B", 3.0)), version=2, rewrite=True)
-    table.merge(rows((1, "A", 4.0)), version=3)
-    assert table.base_version() == 2
+    table.merge(rows((0, "A", 2.0)))
+    table.merge(rows((2, "B", 3.0)))
+    base = table.compact()
+    latest = table.merge(rows((1, "A", 4.0)))
+    assert table.base_version() == base
+    assert table.versions() == [base, latest]
     got = sorted((r["window_start"].minute, r["symbol"], r["open_price"]) for r in table.read().collect())
     assert got == [(0, "A", 2.0), (1, "A", 4.0), (2, "B", 3.0)]
-    assert table.version_rows(2).count() == 3
+    assert table.version_rows(base).count() == 3
     past = sorted((r["window_start"].minute, r["open_price"]) for r in table.read(before_version=2).collect())
     assert past == [(0, 2.0), (1, 1.0)]
     v = table.compact()
