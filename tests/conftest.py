@@ -11,8 +11,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-from marketbars.schemas import TABLES
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -63,13 +61,13 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
-    """Run ``sql`` in DuckDB with every feed and result table of ``folder`` as a view."""
+    """Run ``sql`` in DuckDB with every table of ``folder`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(folder):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, file)}')")
     return con.execute(sql).df()
 
 
