@@ -35,6 +35,8 @@ WORDS = 5
 REFERENCE_SETS = 128
 REGION_DOCUMENTS = 4096
 REGION_SHINGLES = 4_000_000
+SHINGLES_AT_ONCE = 1_000_000
+MATRIX_CELLS = 8_000_000
 FIRST_LEVEL = 8
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -111,38 +113,64 @@ def maybe_near(counts: np.ndarray) -> np.ndarray:
     return near
 
 
-def linked(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, the first that it is connected to by links of 100 * intersection >= 80 * union.
+def shared_shingles(sets: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which sets have which of the shingles that several sets have, a range of hashes at a time.
 
-    The set whose shingles are the most common is the pivot. What is linked to the pivot is one group
-    already, so only the rest is compared with all sets.
+    Yields set numbers and column numbers in pairs, and for each column how many sets have it.
     """
-    sizes = np.array([len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row, shared = np.repeat(np.arange(len(sets)), sizes), count[column] > 1
-    pivot = int(np.argmax(np.bincount(row, count[column]) / sizes))
-    row, column = row[shared], (np.cumsum(count > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    columns = int(column[-1]) + 1 if len(column) else 0
-    in_pivot = np.zeros(columns, dtype=bool)
-    in_pivot[column[row == pivot]] = True
-    ball = 9 * np.bincount(row[in_pivot[column]], minlength=len(sets)) >= 4 * (sizes + sizes[pivot])
-    ball[pivot] = True
-    rest = np.flatnonzero(~ball)
-    near = np.zeros((len(sets), len(sets)), dtype=bool)
-    near[pivot, ball] = near[ball, pivot] = True
-    if len(rest):
-        common = np.zeros((len(rest), len(sets)), dtype=np.float32)
-        width = max(1, 4_000_000 // len(sets))
+    parts = sum(map(len, sets)) // SHINGLES_AT_ONCE + 1
+    edges = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
+    cuts = [[0, *np.searchsorted(s, edges).tolist(), len(s)] for s in sets]
+    for i in range(parts):
+        pieces = [s[cut[i] : cut[i + 1]] for s, cut in zip(sets, cuts)]
+        _, column, count = np.unique(np.concatenate(pieces), return_inverse=True, return_counts=True)
+        row, several = np.repeat(np.arange(len(sets)), [len(p) for p in pieces]), count > 1
+        shared = several[column]
+        yield row[shared], (np.cumsum(several) - 1)[column[shared]], count[several]
+
+
+def intersections(sets: list[np.ndarray], some: np.ndarray) -> np.ndarray:
+    """How many shingles each of ``some`` sets has in common with every other set."""
+    common = np.zeros((len(some), len(sets)), dtype=np.float32)
+    chosen = np.isin(np.arange(len(sets)), some)
+    width = max(1, MATRIX_CELLS // len(sets))
+    for row, column, count in shared_shingles(sets):
+        needed = np.zeros(len(count), dtype=bool)
+        needed[column[chosen[row]]] = True
+        row, column = row[needed[column]], (np.cumsum(needed) - 1)[column[needed[column]]]
+        order = np.argsort(column, kind="stable")
+        row, column, columns = row[order], column[order], int(needed.sum())
         for start in range(0, columns, width):
             a, b = np.searchsorted(column, (start, start + width))
             part = np.zeros((len(sets), min(width, columns - start)), dtype=np.float32)
             part[row[a:b], column[a:b] - start] = 1
-            common += part[rest] @ part.T
-        near[rest] = 9 * common >= 4 * (sizes[rest, None] + sizes[None, :])
-        near[:, rest] = near[rest].T
-    return connected(near)
+            common += part[some] @ part.T
+    return common
+
+
+def linked(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, the first that it is connected to by links of 100 * intersection >= 80 * union.
+
+    The set whose shingles are the most common is the pivot. What is linked to the pivot is one group
+    already, so only the rest is compared with all sets, as many at a time as fit a bounded matrix.
+    """
+    sizes = np.array([len(s) for s in sets])
+    row, column, count = next(shared_shingles(sets))
+    pivot = int(np.argmax(np.bincount(row, count[column], len(sets)) / sizes))
+    centre = sets[pivot]
+    common = np.array([(centre[np.searchsorted(centre[:-1], s)] == s).sum() for s in sets])
+    ball = 9 * common >= 4 * (sizes + sizes[pivot])
+    root = np.where(ball, np.argmax(ball), np.arange(len(sets)))
+    rest, at_once = np.flatnonzero(~ball), max(1, MATRIX_CELLS // len(sets))
+    for start in range(0, len(rest), at_once):
+        some = rest[start : start + at_once]
+        for i, common in zip(some, intersections(sets, some)):
+            near = 9 * common.astype(np.int64) >= 4 * (sizes[i] + sizes)
+            near[i] = True
+            groups = np.unique(root[near])
+            if len(groups) > 1:
+                root[np.isin(root, groups)] = groups[0]
+    return root
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
