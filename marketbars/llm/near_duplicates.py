@@ -55,11 +55,12 @@ def shingles(raw: bytes) -> np.ndarray:
     width = min(len(words), WORDS)
     if not width:
         return np.zeros(0, dtype=np.uint64)
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    codes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), dtype=np.uint64)
     total = np.full(len(words) - width + 1, width, dtype=np.uint64)
     for i in range(width):
         total = total * _GOLDEN + codes[i : len(total) + i]
-    return np.unique(_mix(total))
+    items = np.sort(_mix(total))
+    return items[np.append(True, items[1:] != items[:-1])]
 
 
 def bucket_contents(items: np.ndarray) -> np.ndarray:
@@ -78,11 +79,9 @@ def bucket_contents(items: np.ndarray) -> np.ndarray:
         if 5 * size < 4 * (bound // 2 + 1) and out:
             break
         buckets = np.uint64(2 * bound // 9 + bound // 80 + 2)
-        place = (items >> np.uint64(32)) % buckets
-        order = np.argsort(place, kind="stable")
-        place = place[order]
+        place = (items >> np.uint64(32)) * buckets >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-        content = np.add.reduceat(_mix(items[order] + np.uint64(level)), starts)
+        content = np.add.reduceat(_mix(items + np.uint64(level)), starts)
         out.append(_mix(content + place[starts] * _GOLDEN))
         if 9 * len(starts) <= size + min(bound, 5 * size // 4) + 9:
             out.append(_mix(items[: size - (4 * size + 4) // 5 + 1] ^ np.uint64(level + 1)))
