@@ -7,9 +7,10 @@ joint size, and that difference obeys the triangle inequality, which is used thr
     at least one whole bucket. The lowest document with a given bucket content is a pivot; all
     documents that share the content lie in its region, and a document on the boundary of several
     regions is in each of them.
-2.  Within a region, documents are compared by their distances to 128 fixed reference sets. These
-    bound the difference of two documents from below, so pairs that are too far apart are ruled out
-    without their texts. What remains connected forms much smaller regions.
+2.  Within a region, documents are compared by their distances to fixed reference sets, of which
+    longer documents have more. These bound the difference of two documents from below, so pairs
+    that are too far apart are ruled out without their texts. What remains connected forms much
+    smaller regions.
 3.  Each of those is joined exactly, by the sizes of all intersections.
 
 A region that is too large for a task is dealt into blocks, and every pair of blocks is joined in a
@@ -33,6 +34,7 @@ from marketbars.session import materialize
 
 WORDS = 5
 REFERENCE_SETS = 128
+MOST_REFERENCE_SETS = 4096
 REGION_DOCUMENTS = 4096
 REGION_SHINGLES = 4_000_000
 SHINGLES_AT_ONCE = 1_000_000
@@ -88,28 +90,53 @@ def bucket_contents(items: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def connected(near: np.ndarray) -> np.ndarray:
-    """For each item of a symmetric matrix of links, the first item that it is connected to."""
-    root = np.full(len(near), -1)
-    for i in range(len(near)):
-        if root[i] < 0:
-            new = np.array([i])
-            while len(new):
-                root[new] = i
-                new = np.flatnonzero(near[new].any(axis=0) & (root < 0))
-    return root
+def reference_counts(items: np.ndarray) -> bytes:
+    """The set's size, and how many of its shingles lie in each of the reference sets, up to 255.
+
+    Larger sets are measured against more reference sets, since a few cannot tell them apart.
+    """
+    sets = REFERENCE_SETS
+    while 2 * sets <= min(len(items), MOST_REFERENCE_SETS):
+        sets *= 2
+    counts = np.bincount((items & np.uint64(sets - 1)).astype(np.int64), minlength=sets)
+    return np.int64(len(items)).tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes()
+
 
+def _merged(counts: list[np.ndarray], sets: int) -> np.ndarray:
+    """Counts for ``sets`` reference sets, each the union of some of those that were measured."""
+    return np.stack([c.reshape(-1, sets).sum(axis=0, dtype=np.int32) for c in counts])
 
-def maybe_near(counts: np.ndarray) -> np.ndarray:
-    """Pairs that the reference sets do not rule out; ``counts`` has a row for each document."""
-    sizes, near = counts.sum(axis=1), np.zeros((len(counts), len(counts)), dtype=bool)
-    for i in range(0, len(counts), 64):
-        for j in range(i, len(counts), 64):
-            a, b = slice(i, i + 64), slice(j, j + 64)
-            apart = np.abs(counts[a, None] - counts[None, b]).sum(axis=2)
-            near[a, b] = 9 * apart <= sizes[a, None] + sizes[None, b]
-            near[b, a] = near[a, b].T
-    return near
+
+def maybe_connected(described: list[bytes]) -> np.ndarray:
+    """For each set, the first that it is connected to by pairs that ``reference_counts`` do not rule out.
+
+    Sets within the limit have sizes so close that the numbers of their reference sets differ by a
+    factor of two at most, so half as many as a set has itself serve for all its comparisons.
+    """
+    sizes = np.array([np.frombuffer(d, np.int64, 1)[0] for d in described])
+    counts = [np.frombuffer(d, np.uint8, offset=8) for d in described]
+    measured = np.array([len(c) for c in counts])
+    few, more = _merged(counts, REFERENCE_SETS), {}
+    for sets in np.unique(measured[measured > 2 * REFERENCE_SETS] // 2).tolist():
+        rows = np.flatnonzero((measured >= sets) & (measured <= 4 * sets))
+        place = np.zeros(len(counts), dtype=np.int64)
+        place[rows] = np.arange(len(rows))
+        more[sets] = place, _merged([counts[i] for i in rows], sets)
+    root = np.full(len(counts), -1)
+    for i in range(len(counts)):
+        waiting = [i] if root[i] < 0 else []
+        while waiting:
+            one = waiting.pop()
+            root[one] = i
+            left = np.flatnonzero((root < 0) & (5 * sizes >= 4 * sizes[one]) & (4 * sizes <= 5 * sizes[one]))
+            left = left[9 * np.abs(few[left] - few[one]).sum(axis=1) <= sizes[left] + sizes[one]]
+            if len(left) and measured[one] // 2 in more:
+                place, merged = more[measured[one] // 2]
+                apart = np.abs(merged[place[left]] - merged[place[one]]).sum(axis=1)
+                left = left[9 * apart <= sizes[left] + sizes[one]]
+            root[left] = i
+            waiting += left.tolist()
+    return root
 
 
 def shared_shingles(sets: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -224,8 +251,7 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = shingles(raw.as_py())
             sizes.append(len(items))
             hashes.append(np.array([_mix(items).sum(), _mix(items ^ _GOLDEN).sum()], dtype=np.uint64).tobytes())
-            near_to = np.bincount((items & np.uint64(REFERENCE_SETS - 1)).astype(np.int64), minlength=REFERENCE_SETS)
-            counts.append(near_to.astype(np.int32).tobytes())
+            counts.append(reference_counts(items))
         columns = [pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(counts, pa.binary())]
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "set_hash", "data"])
 
@@ -296,7 +322,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _group_by_counts(data: pa.ChunkedArray) -> np.ndarray:
-    return connected(maybe_near(np.stack([np.frombuffer(row.as_py(), dtype=np.int32) for row in data])))
+    return maybe_connected(data.to_pylist())
 
 
 def _group_by_texts(data: pa.ChunkedArray) -> np.ndarray:
