@@ -67,8 +67,11 @@ def bar_state(
     )
 
 
-def combine_bar_states(states: DataFrame) -> DataFrame:
-    """Merge several states of the same bars (for example one per backfill slice) into one."""
+def combine_bar_states(states: DataFrame, *more: Column) -> DataFrame:
+    """Merge several states of the same bars (for example one per backfill slice) into one.
+
+    ``more`` are further aggregates over the merged states.
+    """
     return states.groupBy("window", "symbol").agg(
         F.min_by("first", F.col("first.ord")).alias("first"),
         F.max_by("last", F.col("last.ord")).alias("last"),
@@ -79,11 +82,12 @@ def combine_bar_states(states: DataFrame) -> DataFrame:
         F.sum("buy_qty").alias("buy_qty"),
         F.sum("sell_qty").alias("sell_qty"),
         F.sum("trades").alias("trades"),
+        *more,
     )
 
 
-def finish_bars(state: DataFrame) -> DataFrame:
-    """Bars from their state, in the trade bar table's column order."""
+def finish_bars(state: DataFrame, *more: str) -> DataFrame:
+    """Bars from their state, in the trade bar table's column order, then the state's columns ``more``."""
     return state.select(
         instant_to_utc("window.start").alias("window_start"),
         "symbol",
@@ -95,7 +99,17 @@ def finish_bars(state: DataFrame) -> DataFrame:
         F.try_divide("notional", "total_qty").alias("vwap"),
         "buy_qty",
         "sell_qty",
-    ).select(*TRADE_BAR_COLUMNS)
+        *more,
+    ).select(*TRADE_BAR_COLUMNS, *more)
+
+
+def hourly_trade_bars(trades: DataFrame) -> DataFrame:
+    """Hourly bars of trades, plus ``minutes`` (distinct minutes that have trades).
+
+    Trades are reduced to one state per minute first, so a busy symbol's hour is spread over tasks.
+    """
+    minutes = bar_state(trades).withColumn("window", F.window("window.start", "1 hour"))
+    return finish_bars(combine_bar_states(minutes, F.count(F.lit(1)).alias("minutes")), "minutes")
 
 
 def trade_bars(

@@ -29,7 +29,7 @@ TOPIC_RECORD = T.StructType(
 # JSON payloads, read field by field as text so that numbers quoted or not, and values of the
 # wrong JSON type, can be classified by the caller instead of nulling the whole record.
 TRADE_FRAME_JSON = T.StructType(
-    [T.StructField(k, T.StringType()) for k in ("T", "p", "q", "m")]
+    [*(T.StructField(k, T.StringType()) for k in ("T", "p", "q")), T.StructField("m", T.BooleanType())]
 )
 DEPTH_FRAME_JSON = T.StructType(
     [

@@ -42,11 +42,10 @@ def parse_trade_frames(frames: DataFrame) -> DataFrame:
     ts = json_integer(raw["T"])
     price = finite_number(raw["p"])
     qty = finite_number(raw["q"])
-    maker = F.when(raw["m"] == "true", F.lit(True)).when(raw["m"] == "false", F.lit(False))
     reason = (
         F.when(F.col("_j").isNull(), F.lit(MALFORMED))
         .when(
-            raw["T"].isNull() | raw["p"].isNull() | raw["q"].isNull() | raw["m"].isNull() | maker.isNull(),
+            raw["T"].isNull() | raw["p"].isNull() | raw["q"].isNull() | raw["m"].isNull(),
             F.lit(MISSING_FIELD),
         )
         .when(price.isNull() | qty.isNull() | ts.isNull() | ~is_instant(ts), F.lit(BAD_NUMBER))
@@ -57,7 +56,7 @@ def parse_trade_frames(frames: DataFrame) -> DataFrame:
         ts.alias("ts"),
         price.alias("price"),
         qty.alias("qty"),
-        F.when(maker, F.lit("sell")).otherwise(F.lit("buy")).alias("side"),
+        F.when(raw["m"], F.lit("sell")).otherwise(F.lit("buy")).alias("side"),
         reason.alias("reason"),
     )
 

@@ -50,3 +50,10 @@ def test_only_one_whole_json_value_is_accepted(spark):
     assert [r["symbol"] for r in sorted(decoded, key=lambda r: r["msg_offset"])] == ["A", None, None, None]
     levels = decode_book_messages(topic(spark, f"[{good}]", good, f"[{good}] junk", f"[{good}][{good}]", f"[{good},5]")).collect()
     assert sorted((r["msg_offset"], r["level_index"], r["symbol"]) for r in levels if r["symbol"]) == [(0, 1, "A"), (1, 1, "A"), (4, 1, "A")]
+
+
+@pytest.mark.parametrize("maker", ['"false"', "1", "null", '"x"'])
+def test_the_maker_flag_must_be_a_json_boolean(spark, maker):
+    trade = '{"T":1704067200000,"p":"1","q":"2","m":%s}'
+    got = parse_trade_frames(frames(spark, trade % "false", trade % maker)).orderBy("seq").collect()
+    assert [(r["reason"], r["price"]) for r in got] == [(None, 1.0), ("missing_field", 1.0)]
