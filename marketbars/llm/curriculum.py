@@ -4,7 +4,7 @@ Each source gets a share of all words in proportion to its weight. A source is r
 ``max_repeats`` times; what it cannot fill goes to the others by weight. During training a
 source's weight moves linearly from ``1 - tilt`` to ``1 + tilt`` times its mean. The integral of
 that schedule says how much of the source has been used at any time, and its inverse gives every
-document the position in training at which its words are due.
+document the positions in training at which its words are due, one for each pass over the source.
 
 Only DataFrame functions are used. Running totals are taken in slices of a source, with the
 totals of earlier slices added, so one large source is never handled by one task.
@@ -82,10 +82,11 @@ def _due(fraction: Column, tilt: Column) -> Column:
 def plan_mix(docs: DataFrame, weights=WEIGHTS, tilts=TILTS, max_repeats: int = 3, slices: int = SLICES) -> DataFrame:
     """What the mix takes of every document and when.
 
-    Returns doc_id, size (words), source_size, target, taken (words, repeats counted) and
-    position (from 0 to 1, null if the mix does not reach the document), sorted by position.
-    Documents of a source stand in an order given by a hash of their id; the mix goes round that
-    order until the target is met, so only the last document of a source can be taken in part.
+    Returns doc_id, size (words), source_size, target, taken (words, repeats counted), positions
+    (from 0 to 1, one for each time the document is taken) and position, the first of them, by
+    which the rows are sorted. Both are null if the mix does not reach the document. Documents of
+    a source stand in an order given by a hash of their id; the mix goes round that order until
+    the target is met, so only the last document of a source can be taken in part.
 
     A null text has size 0. Null is a source of its own. Rows that repeat an id are separate
     documents. Other columns are ignored; an empty table gives an empty plan.
@@ -111,17 +112,16 @@ def plan_mix(docs: DataFrame, weights=WEIGHTS, tilts=TILTS, max_repeats: int = 3
     rest = F.round(F.col("target") - F.col("rounds") * F.col("source_size")).cast("long")
     start = F.col("offset") + F.col("within")
     taken = F.col("rounds") * F.col("size") + F.greatest(F.lit(0), F.least(start + F.col("size"), rest) - start)
+    passes = F.ceil(F.col("taken") / F.col("size")).cast("int")
+
+    def due_in(number: Column) -> Column:
+        return _due(F.least((start + number * F.col("source_size")) / F.col("target"), F.lit(1.0)), F.col("tilt"))
+
     return (
         numbered.withColumn("rounds", rounds)
         .withColumn("taken", taken.cast("long"))
-        .select(
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            "taken",
-            F.when(F.col("taken") > 0, _due(F.least(start / F.col("target"), F.lit(1.0)), F.col("tilt"))).alias("position"),
-        )
+        .withColumn("positions", F.when(F.col("taken") > 0, F.transform(F.sequence(F.lit(0), passes - 1), due_in)))
+        .select("doc_id", "size", "source_size", "target", "taken", "positions", F.col("positions")[0].alias("position"))
         .repartitionByRange("position", "doc_id")
         .sortWithinPartitions("position", "doc_id")
     )
@@ -131,19 +131,20 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix has them: repeated or left out whole, in the order of training.
 
     A document is repeated as often as its taken words fill it, rounded, so the one that a source
-    takes in part is in if at least half of it is. Documents without words have no place in a mix.
+    takes in part is in if at least half of it is. Every copy stands where its own pass over the
+    source is due. Documents without words have no place in a mix.
     """
     plan = plan_mix(docs, **options)
     copies = plan.select(
         F.col("doc_id").alias("_mix_id"),
-        F.col("position").alias("_mix_position"),
+        F.col("positions").alias("_mix_positions"),
         F.round(F.try_divide("taken", "size")).cast("int").alias("_mix_copies"),
     )
     copies = copies.filter("_mix_copies > 0").dropDuplicates(["_mix_id"])
     return (
         docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mix_id"]))
-        .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
-        .repartitionByRange("_mix_position", "_mix_copy", "_mix_id")
-        .sortWithinPartitions("_mix_position", "_mix_copy")
+        .withColumn("_mix_position", F.explode(F.slice("_mix_positions", F.lit(1), F.col("_mix_copies"))))
+        .repartitionByRange("_mix_position", "_mix_id")
+        .sortWithinPartitions("_mix_position", "_mix_id")
         .select(*[docs[c] for c in docs.columns])
     )

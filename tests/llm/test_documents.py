@@ -156,6 +156,16 @@ def test_mix_meets_its_targets(spark):
     assert sorted(taken.index) == pytest.approx(sorted([full, (size - full) * 2 / 3, (size - full) / 3]))
 
 
+def test_repeated_sources_last_for_all_of_training(spark):
+    docs = documents(spark, [prose(i, 50) for i in range(330)], ["a"] * 30 + ["b"] * 300)
+    plan = curriculum.plan_mix(docs).filter("doc_id < 30").toPandas()
+    assert (plan["taken"] == 150).all() and (plan["positions"].map(len) == 3).all()
+    order = [r["doc_id"] for r in curriculum.mix(docs).select("doc_id").collect()]
+    at = [i / len(order) for i, doc_id in enumerate(order) if doc_id < 30]
+    assert len(at) == 90 and all(sum(k / 4 <= x < (k + 1) / 4 for x in at) > 10 for k in range(4))
+    assert all(a != b for a, b in zip(order, order[1:]))
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
