@@ -1,117 +1,155 @@
 """Cross-entropy difference: does a document read more like a target corpus than like all text?
 
-Two n-gram models share one vocabulary, the 256 byte values, and the same smoothing. One is
-counted on the target documents, the other on all documents with its counts scaled to the size of
-the target, so that neither gains from having seen more text. A document's score is the mean over
-its tokens of its loss under the target model less that under the background model: below zero,
-it resembles the target. A document's own tokens are taken out of both models before it is scored.
-
-Documents are dealt into blocks of bounded size. A block only needs the counts of n-grams that it
-contains, so the models are never held in one place.
+Two models of words and word pairs share one vocabulary, every word of the corpus, and the same
+smoothing. One is counted on the target documents, the other on all documents with its counts
+scaled to the size of the target, so that neither gains from having seen more text. A document's
+score is the mean over its words and its end of its loss under the target model less that under the
+background model: below zero, it resembles the target. A document's own words are taken out of both
+models before it is scored.
+
+Documents are dealt into blocks of bounded size. A block sends each word and pair that it contains
+once, with its counts, to the shard that adds them up over all blocks, and gets the sums back in
+the same order. So the models are never held in one place, and a common word costs no more than a
+rare one.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from marketbars.llm.text import utf8
 from marketbars.session import materialize
 
 BLOCK_BYTES = 16 * 1024 * 1024
-CONTEXT = 3
-SMOOTHING = 4.0
-
-_COUNTS = "block long, gram long, in_all long, in_target long"
-
-
-def grams(raw: bytes) -> np.ndarray:
-    """For every byte of a text, the number that stands for it and the ``CONTEXT`` bytes before it."""
-    data = np.frombuffer(b"\0" * CONTEXT + raw, dtype=np.uint8).astype(np.int64)
-    out = np.zeros(len(raw), dtype=np.int64)
-    for i in range(CONTEXT + 1):
-        out = out * 256 + data[i : len(raw) + i]
-    return out
+END = np.uint64(0x9E3779B97F4A7C15)
+SPREAD = np.uint64(0xD1342543DE82EF95)
 
+_COUNTS = "block long, shard long, grams binary, in_all binary, in_target binary"
+_SUMS = "block long, in_all binary, in_target binary, shard long, vocabulary long, all_words long, target_words long"
 
-def _contexts(codes: np.ndarray) -> np.ndarray:
-    """Contexts have negative numbers, so they can be counted in the same table."""
-    return -1 - codes // 256
 
+class WordNumbers(dict):
+    """A 64-bit number for every word, the same in all tasks."""
 
-def _tally(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate([codes, _contexts(codes)]), return_counts=True)
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        return number
 
 
-def _members(side: pa.Table) -> set:
-    return set(side.column("target_id").drop_null().to_pylist())
+def read_block(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted grams of a block, where in them each word and each pair is, and the texts' lengths.
 
-
-def _count_block(docs: pa.Table, side: pa.Table) -> pa.Table:
-    target, both = _members(side), []
-    texts = [(row in target, text.as_py()) for row, text in zip(docs.column("doc_id").to_pylist(), docs.column("text"))]
-    for wanted in (True, False):
-        codes = [grams(text) for is_target, text in texts if is_target == wanted]
-        both.append(_tally(np.concatenate(codes) if codes else np.zeros(0, dtype=np.int64)))
-    values = np.union1d(both[0][0], both[1][0])
-    counts = np.zeros((2, len(values)), dtype=np.int64)
-    for row, (own, n) in zip(counts, both):
-        row[np.searchsorted(values, own)] = n
-    block = np.full(len(values), docs.column("block")[0].as_py() if docs.num_rows else 0, dtype=np.int64)
-    return pa.table({"block": block, "gram": values, "in_all": counts.sum(axis=0), "in_target": counts[0]})
+    Grams of words are odd and those of pairs even. Every text that has words is closed by ``END``,
+    which counts as a word and also stands before the first one.
+    """
+    known, parts, lengths = WordNumbers(), [], []
+    for text in texts:
+        split = text.as_py().split()
+        lengths.append(len(split) + 1 if split else 0)
+        if split:
+            parts += [np.fromiter(map(known.__getitem__, split), np.uint64, len(split)), [END]]
+    words = np.concatenate(parts, dtype=np.uint64) if parts else np.zeros(0, dtype=np.uint64)
+    pairs = np.roll(words, 1) * SPREAD + words
+    grams, at = np.unique(np.concatenate([words | np.uint64(1), pairs & ~np.uint64(1)]), return_inverse=True)
+    return grams, at[: len(words)], at[len(words) :], np.array(lengths, dtype=np.int64)
+
+
+def _in_target(docs: pa.Table, members: pa.Table) -> np.ndarray:
+    target = set(members.column("target_id").drop_null().to_pylist())
+    return np.array([doc_id in target for doc_id in docs.column("doc_id").to_pylist()], dtype=bool)
+
+
+def _sums(docs: DataFrame, members: DataFrame, shards: int) -> DataFrame:
+    """For every block and shard, how often all documents and the target have the block's grams."""
+
+    def count(docs: pa.Table, members: pa.Table) -> pa.Table:
+        grams, words, pairs, lengths = read_block(docs.column("text"))
+        wanted = np.repeat(_in_target(docs, members), lengths)
+        in_all = np.bincount(words, minlength=len(grams)) + np.bincount(pairs, minlength=len(grams))
+        in_target = np.bincount(words[wanted], minlength=len(grams)) + np.bincount(pairs[wanted], minlength=len(grams))
+        shard = (grams >> np.uint64(32)).astype(np.int64) * shards >> 32
+        numbers, starts = np.unique(shard, return_index=True)
+        columns = [[part.tobytes() for part in np.split(c, starts[1:])[: len(starts)]] for c in (grams, in_all, in_target)]
+        block = [docs.column("block")[0].as_py()] * len(numbers) if len(numbers) else []
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        return pa.table([pa.array(c, t) for c, t in zip((block, numbers, *columns), kinds)], [f.split()[0] for f in _COUNTS.split(", ")])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        grams, at = np.unique(np.frombuffer(b"".join(rows.column("grams").to_pylist()), dtype=np.uint64), return_inverse=True)
+        ends = np.cumsum([len(g) // 8 for g in rows.column("grams").to_pylist()])[:-1]
+        out, is_word, totals = {"block": rows.column("block")}, grams % 2 == 1, []
+        for name in ("in_all", "in_target"):
+            counts = np.frombuffer(b"".join(rows.column(name).to_pylist()), dtype=np.int64)
+            sums = np.bincount(at, weights=counts, minlength=len(grams)).astype(np.int64)
+            out[name] = pa.array([part.tobytes() for part in np.split(sums[at], ends)], pa.binary())
+            totals.append(int(sums[is_word].sum()))
+        out["shard"] = rows.column("shard")
+        for name, total in zip(("vocabulary", "all_words", "target_words"), (int(is_word.sum()), *totals)):
+            out[name] = pa.array([total] + [0] * (rows.num_rows - 1), pa.int64())
+        return pa.table(out)
+
+    counts = docs.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(count, _COUNTS)
+    return materialize(counts.groupBy("shard").applyInArrow(add_up, _SUMS), "gram_counts")
+
+
+def losses(words: np.ndarray, pairs: np.ndarray, total: float, vocabulary: int) -> float:
+    """Mean loss in nats of a text, given how often a model has seen each of its words and pairs.
+
+    A word's chance is the even mean of its share of all words, with one added to every count, and
+    its share of what followed the word before it. There, one is taken off every count: a pair met
+    once says little, and the model with more text behind it has met more of them.
+    """
+    alone = (words + 1) / (total + vocabulary)
+    after = np.maximum(pairs - 1, 0) / np.maximum(np.roll(words, 1), 1)
+    return float(-np.log((alone + after) / 2).mean())
 
 
-def losses(codes: np.ndarray, values: np.ndarray, counts: np.ndarray) -> float:
-    """Mean loss in nats of a text's n-grams; ``counts`` belongs to the sorted ``values``."""
-    seen = counts[np.searchsorted(values, codes)]
-    context = counts[np.searchsorted(values, _contexts(codes))]
-    return float(-np.log((seen + SMOOTHING / 256) / (context + SMOOTHING)).mean())
+def _repeats(at: np.ndarray) -> np.ndarray:
+    """How often each entry occurs."""
+    _, where, counts = np.unique(at, return_inverse=True, return_counts=True)
+    return counts[where]
 
 
 def score_against_target(docs: DataFrame, target: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every document against the documents whose doc_id is in ``target``.
 
-    Returns doc_id, n_tokens, target_loss, background_loss and score. Null and empty texts have no
-    tokens and null scores. A null id is never in the target; rows that repeat an id are scored by
-    their own text. If no document is in the target, both models are uniform and scores are 0.
-    Other columns are ignored; an empty table gives an empty result.
+    Returns doc_id, n_tokens (words), target_loss, background_loss and score. Null texts and those
+    without words have no tokens and null scores. A null id is never in the target; rows that
+    repeat an id are scored by their own text. If no document is in the target, both models are
+    uniform and scores are 0. Other columns are ignored; an empty table gives an empty result.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     rows = docs.select(block, "doc_id", utf8("text").alias("text"))
     members = target.select(block, F.col("doc_id").alias("target_id")).dropna().distinct()
-    counts = materialize(rows.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(_count_block, _COUNTS), "gram_counts")
-    everywhere = W.partitionBy("gram")
-    model = counts.select(
-        "block", "gram", F.sum("in_all").over(everywhere).alias("in_all"), F.sum("in_target").over(everywhere).alias("in_target")
-    )
-    side = model.unionByName(members, allowMissingColumns=True)
-    totals = counts.filter("gram >= 0").agg(F.sum("in_all"), F.sum("in_target")).first()
-    scale = (totals[1] or 0) / max(totals[0] or 0, 1)
+    sums = _sums(rows, members, blocks)
+    vocabulary, all_words, target_words = (n or 0 for n in sums.agg(F.sum("vocabulary"), F.sum("all_words"), F.sum("target_words")).first())
+    scale = target_words / max(all_words, 1)
+    side = sums.select("block", "shard", "in_all", "in_target").unionByName(members, allowMissingColumns=True)
     id_field = docs.schema["doc_id"].dataType.simpleString()
 
     def score_block(docs: pa.Table, side: pa.Table) -> pa.Table:
-        members = _members(side)
-        side = side.filter(side.column("gram").is_valid())
-        values, every, wanted = (side.column(c).to_numpy() for c in ("gram", "in_all", "in_target"))
-        order = np.argsort(values)
-        values, every, wanted = values[order], every[order] * scale, wanted[order].astype(float)
-        out = []
-        for doc_id, text in zip(docs.column("doc_id").to_pylist(), docs.column("text")):
-            codes = grams(text.as_py())
-            if not len(codes):
+        _, words, pairs, lengths = read_block(docs.column("text"))
+        member = _in_target(docs, side)
+        side = side.filter(side.column("shard").is_valid()).sort_by("shard")
+        every, wanted = (np.frombuffer(b"".join(side.column(c).to_pylist()), dtype=np.int64) for c in ("in_all", "in_target"))
+        out, start = [], 0
+        for n, is_member in zip(lengths.tolist(), member.tolist()):
+            if not n:
                 out.append((0, None, None, None))
                 continue
-            own, n = _tally(codes)
-            at = np.searchsorted(values, own)
-            own_target = n if doc_id in members else 0 * n
-            target_loss = losses(codes, own, wanted[at] - own_target)
-            background_loss = losses(codes, own, every[at] - n * scale)
-            out.append((len(codes), target_loss, background_loss, target_loss - background_loss))
+            w, p = words[start : start + n], pairs[start : start + n]
+            start += n
+            own_w, own_p = _repeats(w), _repeats(p)
+            target_loss = losses(wanted[w] - is_member * own_w, wanted[p] - is_member * own_p, target_words - is_member * n, vocabulary)
+            background_loss = losses(scale * (every[w] - own_w), scale * (every[p] - own_p), scale * (all_words - n), vocabulary)
+            out.append((n - 1, target_loss, background_loss, target_loss - background_loss))
         kinds = (pa.int64(), pa.float64(), pa.float64(), pa.float64())
         columns = [pa.array([row[i] for row in out], kind) for i, kind in enumerate(kinds)]
         return pa.table([docs.column("doc_id"), *columns], ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])

@@ -183,6 +183,21 @@ def test_packing_keeps_every_token_once(spark):
     assert used.max() <= packing.LENGTH and (packing.LENGTH - used).sum() < packing.LENGTH
 
 
+def test_likeness_hears_phrases_not_only_spelling(spark):
+    rng = random.Random(4)
+    words = ["aaaaa" + "".join(rng.choices("bc", k=8)) + "ddddd" for _ in range(60)]
+
+    def phrases(step):
+        return " ".join(f"{words[i]} {words[(i + step) % 60]}" for i in rng.choices(range(60), k=80))
+
+    docs = documents(spark, [phrases(1 + i % 2) for i in range(200)])
+    for block_bytes in (1 << 24, 100_000):
+        got = domain_score.score_against_target(docs, docs.filter("doc_id % 4 = 0").select("doc_id"), block_bytes).toPandas()
+        like, unlike = (got.loc[got["doc_id"] % 4 == k, "score"] for k in (2, 1))
+        assert like.max() < 0 < unlike.min()
+        assert (got["n_tokens"] == 160).all()
+
+
 def test_models_agree_with_held_out_labels(spark, root):
     docs, labels = (spark.read.parquet(f"{root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     scored = quality_model.score_quality(docs).join(labels.drop("toxic").withColumnRenamed("quality", "good"), "doc_id").toPandas()
