@@ -64,39 +64,49 @@ def _lexical(url: pd.Series, host: pd.Series, path: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({name: v.astype("float64") for name, v in zip(LEXICAL, values)})
 
 
-def _features(urls: DataFrame) -> DataFrame:
+def _with_suffixes(urls: DataFrame) -> DataFrame:
     labels = F.split("host", r"\.")
     suffixes = {f"suffix_{n}": F.array_join(F.slice(F.concat(F.array_repeat(F.lit(""), n), labels), -n, n), ".") for n in (2, 3)}
-    return split_url(urls).withColumn("lexical", _lexical("url", "host", "path")).select("*", "lexical.*").drop("lexical").withColumns(suffixes)
+    return split_url(urls).withColumns(suffixes)
+
+
+def _features(urls: DataFrame) -> DataFrame:
+    return _with_suffixes(urls).withColumn("lexical", _lexical("url", "host", "path")).select("*", "lexical.*").drop("lexical")
+
+
+def _suffix_counts(labelled: DataFrame) -> dict[str, DataFrame]:
+    """For each kind of host suffix, how many labelled URLs have it and how many of them are blocked."""
+    rows = _with_suffixes(labelled)
+    return {name: rows.groupBy(name).agg(F.sum("blocked").alias("_blocked"), F.count("*").alias("_all")) for name in SUFFIXES}
 
 
-def _suffix_rates(rows: DataFrame, labelled: DataFrame, own: Column | None = None) -> DataFrame:
+def _suffix_rates(rows: DataFrame, counts: dict[str, DataFrame], own_blocked: Column | int = 0, own_all: Column | int = 0) -> DataFrame:
     """Blocked share of the labelled URLs with the same host suffix, drawn towards one half.
 
-    ``own`` is the row's own label where the rows are labelled themselves; it is left out.
+    ``own_blocked`` and ``own_all`` count the row's own labels where it has some; they are left out.
     """
-    for name in SUFFIXES:
-        counts = labelled.groupBy(name).agg(F.sum("blocked").alias("_blocked"), F.count("*").alias("_all"))
-        blocked, every = F.coalesce("_blocked", F.lit(0)), F.coalesce("_all", F.lit(0))
-        if own is not None:
-            blocked, every = blocked - own, every - 1
-        rows = rows.join(counts, name, "left").withColumn(f"{name}_rate", (blocked + 0.5) / (every + 1)).drop("_blocked", "_all")
+    for name, known in counts.items():
+        blocked, every = F.coalesce("_blocked", F.lit(0)) - own_blocked, F.coalesce("_all", F.lit(0)) - own_all
+        rows = rows.join(known, name, "left").withColumn(f"{name}_rate", (blocked + 0.5) / (every + 1)).drop("_blocked", "_all")
     return rows
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """A verdict for every page: the rule's where one fits, else the model's.
 
-    ``rules`` maps rules to ``allow`` or ``block``. ``labelled`` has url and blocked (0 or 1); at
-    most ``training_rows`` of its rows, picked by a hash of the url, train the trees.
+    ``rules`` maps rules to ``allow`` or ``block``. ``labelled`` has url and blocked (0 or 1). All of
+    its rows count for the host suffixes; at most ``training_rows`` different URLs, picked by a hash,
+    train the trees, each with the label that most of its rows have.
 
     Returns page_id, host, path, rule, verdict and blocked_probability. Null urls have an empty
     host and are judged like others; rows without a label are not used; page ids may be null or
-    repeated. Without labelled URLs of both kinds no model can be trained and what no rule
-    blocks is allowed. Other columns are ignored.
+    repeated. Without URLs of both kinds to train on there is no model and what no rule blocks
+    is allowed. Other columns are ignored.
     """
-    sample = labelled.select("url", F.col("blocked").cast("int")).dropna().orderBy(F.xxhash64("url"), "blocked").limit(training_rows)
-    known = _features(sample).cache()
+    labelled = labelled.select("url", F.col("blocked").cast("int").alias("blocked")).dropna()
+    distinct = labelled.groupBy("url").agg(F.sum("blocked").alias("own_blocked"), F.count("*").alias("own_all"))
+    sample = distinct.orderBy(F.xxhash64("url"), "url").limit(training_rows)
+    known = _features(sample.withColumn("blocked", (2 * F.col("own_blocked") > F.col("own_all")).cast("int"))).cache()
     rows = _features(pages.select("page_id", "url")).withColumn("rule", matching_rule(rules))
     verdict = F.element_at(F.create_map(*[F.lit(x) for item in rules.items() for x in item]), F.col("rule")) if rules else F.lit(None)
     if known.select("blocked").distinct().count() < 2:
@@ -104,8 +114,9 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], labelled: DataFrame,
     else:
         assembler = VectorAssembler(inputCols=[*LEXICAL, *(f"{s}_rate" for s in SUFFIXES)], outputCol="features")
         trees = GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, seed=7)
-        model = trees.fit(assembler.transform(_suffix_rates(known, known, F.col("blocked"))))
-        scored = model.transform(assembler.transform(_suffix_rates(rows, known)))
+        counts = _suffix_counts(labelled)
+        model = trees.fit(assembler.transform(_suffix_rates(known, counts, F.col("own_blocked"), F.col("own_all"))))
+        scored = model.transform(assembler.transform(_suffix_rates(rows, counts)))
         scored = scored.withColumn("blocked_probability", vector_to_array("probability")[1])
     guess = F.when(F.col("blocked_probability") > 0.5, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", "rule", F.coalesce(verdict, guess).alias("verdict"), "blocked_probability")

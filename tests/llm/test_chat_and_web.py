@@ -63,3 +63,21 @@ def test_url_rules_and_model(spark):
     assert (got[4]["host"], got[4]["path"]) == ("", "")
     assert {got[i]["verdict"] for i in range(7, 67)} == {"block"} and {got[i]["verdict"] for i in range(67, 127)} == {"allow"}
     assert {r["verdict"] for r in url_filter.judge_urls(pages, {}, labelled.limit(0)).collect()} == {"allow"}
+
+
+def test_all_labelled_urls_count_for_their_hosts(spark):
+    hosts = [f"{'abcdefghijklmnopqrst'[i % 20]}{'uvwxyz'[i // 20 % 6]}.net" for i in range(120)]
+    urls = [f"http://{host}/{i}" for i in range(100, 110) for host in hosts]
+    labelled = spark.createDataFrame([(url, i % 120 % 2) for i, url in enumerate(urls)], "url string, blocked int")
+    pages = spark.createDataFrame([(i, f"http://{host}/999") for i, host in enumerate(hosts)], "page_id long, url string")
+    got = url_filter.judge_urls(pages, {}, labelled, training_rows=60).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {i: "block" if i % 2 else "allow" for i in range(120)}
+
+
+def test_a_frequent_url_does_not_fill_the_training_sample(spark):
+    urls = [f"http://{kind}.net/{i}" for i in range(20) for kind in ("good", "bad")]
+    rows = [(url, int("bad" in url)) for url in urls for _ in range(200)]
+    labelled = spark.createDataFrame(rows, "url string, blocked int")
+    pages = spark.createDataFrame([(0, "http://good.net/77"), (1, "http://bad.net/77")], "page_id long, url string")
+    got = url_filter.judge_urls(pages, {}, labelled, training_rows=40).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {0: "allow", 1: "block"}
