@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbars.llm import curriculum, exact_dedup, near_duplicates, packing, quality_model
 from marketbars.session import materialize
@@ -35,9 +36,19 @@ def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return curriculum.mix(docs)
 
 
+def as_written(docs: DataFrame) -> DataFrame:
+    """The rows of Parquet files in the order of files and rows; Spark reads large files first.
+
+    Longer names come later, because file numbers get more digits when they need them.
+    """
+    name = F.col("_metadata.file_name")
+    order = {"_name_length": F.length(name), "_name": name, "_row": F.col("_metadata.row_index")}
+    return docs.select("*", *[c.alias(k) for k, c in order.items()]).repartitionByRange(*order).sortWithinPartitions(*order).drop(*order)
+
+
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents and the training sequences they lie in."""
-    return packing.pack(docs)
+    """The pieces of all documents and the training sequences they lie in, in training order."""
+    return packing.pack(as_written(docs))
 
 
 STAGES = [

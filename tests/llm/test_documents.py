@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marketbars.llm import curriculum, domain_score, exact_dedup, near_duplicates, packing, quality_model, rules
 from marketbars.llm.components import components
 from tests.conftest import assert_same_rows
@@ -183,6 +184,24 @@ def test_packing_keeps_every_token_once(spark):
     assert used.max() <= packing.LENGTH and (packing.LENGTH - used).sum() < packing.LENGTH
 
 
+def test_packed_sequences_follow_the_order_of_the_files(spark, tmp_path):
+    docs = documents(spark, [prose(i, 20 + 10 * i) for i in range(80)])
+    docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.openCostInBytes": "128m"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        stage = corpus_pipeline.sequence_packing(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path))
+        got = stage.toPandas()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    parts = got.groupby(got["sequence_id"] // 2**33)["doc_id"].agg(["min", "max"])
+    assert len(parts) > 4 and set(got["doc_id"]) == set(range(80))
+    assert (parts["max"].to_numpy()[:-1] < parts["min"].to_numpy()[1:]).all()
+
+
 def test_likeness_hears_phrases_not_only_spelling(spark):
     rng = random.Random(4)
     words = ["aaaaa" + "".join(rng.choices("bc", k=8)) + "ddddd" for _ in range(60)]
