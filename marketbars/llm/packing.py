@@ -74,7 +74,7 @@ class WordEncoder:
             self.known[word] = data[a:b]
 
     def learn(self, words: set[bytes]) -> None:
-        new = words - self.known.keys()
+        new = words.difference(self.known)
         if len(self.known) + len(new) > self.cached_words:
             self.known.clear()
             new = words
