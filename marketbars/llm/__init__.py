@@ -12,6 +12,9 @@ Nothing else in the package imports this subpackage, so it can be left out of a
     url_filter       allow and block rules for URLs, and boosted trees for the rest
     chat             a small template language that renders conversations and their loss mask
     curriculum       mixing sources to target weights that change during training
+    prefix_tree      the tree of all beginnings that conversations share
+    bpe              encoding texts that share passages to token ids, and decoding
+    repeats          passages repeated right after themselves, and texts without them
     packing          tokenising documents and packing them into fixed-length sequences
     warc             web archives compressed with an embedded dictionary
     jobs             the same as jobs of (spark, folder)

@@ -7,8 +7,9 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketbars.llm import chat, curriculum, domain_score, exact_dedup, near_duplicates as near, packing, quality_model, rules, warc
+from marketbars.llm import bpe, chat, curriculum, domain_score, exact_dedup, near_duplicates as near, packing, quality_model, repeats, rules, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +81,36 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     kind = conversations.schema["conv_id"].dataType.simpleString()
     schema = f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return chat.format_conversations(conversations).mapInArrow(run, schema)
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to.
+
+    Returns doc_id, n_tokens, ids_sha256 (of the decimal ids, joined by spaces) and decoded_sha256.
+    """
+    decoded = bpe.decode_documents(bpe.encode_documents(_table(spark, folder, "documents")))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Every document's longest periodic run, and digests of all its runs and of the text without repeats.
+
+    Returns doc_id, n_runs, the longest run's start, length, period and exponent_milli (of equally
+    long ones the first), runs_sha256 (a line ``start,length,period`` for each) and collapsed_sha256.
+    """
+    places = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run")))
+    longest = F.array_max(places)["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return repeats.collapse_runs(documents).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[longest[name].alias(name) for name in ("start", "length", "period")],
+        F.floor(1000 * longest["length"] / longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
