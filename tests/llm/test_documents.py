@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -225,3 +226,40 @@ def test_models_agree_with_held_out_labels(spark, root):
     likeness = domain_score.score_against_target(docs, even).join(labels.filter("doc_id % 2 = 1"), "doc_id").toPandas()
     good, bad = (likeness.loc[likeness["quality"] == q, "score"].dropna().to_numpy() for q in (1, 0))
     assert (good[:, None] < bad[None, :]).mean() > 0.9
+
+
+def test_losses_match_two_models_counted_by_hand(spark):
+    rng = random.Random(6)
+    docs = [(i, " ".join(rng.choices(["a", "b", "ç", "dd", "e-e"], k=rng.randint(0, 30)))) for i in range(20)] + [(3, "a b"), (None, "b ç")]
+    target = {1, 3, 5, 8, 13}
+    end = "</text>"
+
+    def grams(text):
+        words = [end, *text.split(), end] if text.split() else []
+        return Counter(words[1:]), Counter(zip(words, words[1:]))
+
+    def model(rows):
+        return tuple(sum((grams(text)[k] for _, text in rows), Counter()) for k in (0, 1))
+
+    vocabulary = {word for _, text in docs for word in grams(text)[0]}
+    members = [doc for doc in docs if doc[0] in target]
+    scale = sum(model(members)[0].values()) / sum(model(docs)[0].values())
+
+    def loss(rows, own, scale):
+        words, pairs = model([row for row in rows if row is not own])
+        total, said, before = scale * sum(words.values()), [*own[1].split(), end], end
+        loss = 0.0
+        for word in said:
+            alone = (scale * words[word] + 1) / (total + len(vocabulary))
+            after = max(scale * pairs[before, word] - 1, 0) / max(scale * words[before], 1)
+            loss -= np.log((alone + after) / 2)
+            before = word
+        return loss / len(said)
+
+    expected = [(own[0], loss(members, own, 1), loss(docs, own, scale)) for own in docs if own[1]]
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    wanted = spark.createDataFrame([(i,) for i in target], "doc_id long")
+    got = domain_score.score_against_target(rows, wanted, 300).filter("n_tokens > 0").select("doc_id", "target_loss", "background_loss")
+    assert [r[0] for r in sorted(got.collect(), key=str)] == [r[0] for r in sorted(expected, key=str)]
+    for a, b in zip(sorted(map(tuple, got.collect()), key=str), sorted(expected, key=str)):
+        assert a[1:] == pytest.approx(b[1:], rel=1e-6)
