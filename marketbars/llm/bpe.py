@@ -22,7 +22,7 @@ from marketbars.llm.text import utf8
 
 # One byte in this many ends a chunk, on average.
 CHUNK_BYTES = 512
-REMEMBERED_BYTES = 32 * 1024 * 1024
+REMEMBERED_BYTES = 16 * 1024 * 1024
 ROWS = 256
 
 BYTE_HASHES = np.random.default_rng(0).integers(0, 1 << 32, 256, dtype=np.uint32)
@@ -106,15 +106,15 @@ class Decoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.tokens = dict.fromkeys(range(max(vocabulary.values()) + 1), "")
-        self.tokens |= {i: token for token, i in vocabulary.items()}
+        tokenizer = Tokenizer.from_str(definition)
+        # Without a decoder of its own, a tokenizer joins tokens by spaces; looking them up here is much cheaper.
+        self.tokenizer = tokenizer if tokenizer.decoder else None
+        self.tokens = {i: token for token, i in tokenizer.get_vocab(with_added_tokens=True).items()}
 
     def decode(self, ids: list[int]) -> str:
-        if self.tokenizer.decoder is None:
-            return " ".join(map(self.tokens.__getitem__, ids))
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+        if self.tokenizer:
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return " ".join(map(self.tokens.__getitem__, ids))
 
 
 @functools.lru_cache(maxsize=1)
@@ -127,28 +127,42 @@ def _definition(docs: DataFrame, tokenizer: str | None):
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def _ids(encoder: ChunkEncoder, texts: pa.Array) -> pa.ListArray:
+    coded = encoder.encode(texts.to_pylist())
+    ends = np.cumsum([0, *(len(data) // 4 for data in coded)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), dtype="<i4")))
+
+
+def _texts(decoder: Decoder, ids: pa.ListArray) -> pa.Array:
+    every, ends = ids.flatten().to_pylist(), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
+    return pa.array([decoder.decode(every[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, ROWS) for batch in batches for i in range(0, batch.num_rows, ROWS))
+
+
+def encode_documents(docs: DataFrame, tokenizer: str | None = None, decoded: bool = False) -> DataFrame:
     """doc_id and ids, the token ids of the whole text without special tokens around it.
 
     ``tokenizer`` is a tokenizer's JSON file, by default ``word_bpe_49k.json`` in the folder that
-    TOKENIZER_DIR names; it is read once and sent to the tasks. Null and empty texts have no ids.
-    Every row is encoded, also with a null or repeated doc_id. Other columns are ignored; an empty
-    table gives an empty result.
+    TOKENIZER_DIR names; it is read once and sent to the tasks. With ``decoded``, the ids are decoded
+    at once, as by ``decode_documents``. Null and empty texts have no ids. Every row is encoded, also
+    with a null or repeated doc_id. Other columns are ignored; an empty table gives an empty result.
     """
     definition = _definition(docs, tokenizer)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(definition.value)
-        for batch in batches:
-            for i in range(0, batch.num_rows, ROWS):
-                part = batch.slice(i, ROWS)
-                coded = encoder.encode(part.column(1).to_pylist())
-                ends = np.cumsum([0, *(len(data) // 4 for data in coded)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), dtype="<i4")))
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+        for part in _parts(batches):
+            ids = _ids(encoder, part.column(1))
+            columns = {"doc_id": part.column(0), "ids": ids}
+            if decoded:
+                columns["text"] = _texts(decoder(definition.value), ids)
+            yield pa.RecordBatch.from_pydict(columns)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", utf8("text").alias("text")).mapInArrow(run, f"doc_id {kind}, ids array<int>")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>" + ", text string" * decoded
+    return docs.select("doc_id", utf8("text").alias("text")).mapInArrow(run, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -156,12 +170,8 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
     definition = _definition(encoded, tokenizer)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = decoder(definition.value).decode
-        for batch in batches:
-            for i in range(0, batch.num_rows, ROWS):
-                part = batch.slice(i, ROWS)
-                texts = pa.array([decode(ids or []) for ids in part.column(1).to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "text"])
+        for part in _parts(batches):
+            yield pa.RecordBatch.from_arrays([*part.columns, _texts(decoder(definition.value), part.column(1))], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")

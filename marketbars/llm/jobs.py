@@ -88,8 +88,7 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns doc_id, n_tokens, ids_sha256 (of the decimal ids, joined by spaces) and decoded_sha256.
     """
-    decoded = bpe.decode_documents(bpe.encode_documents(_table(spark, folder, "documents")))
-    return decoded.select(
+    return bpe.encode_documents(_table(spark, folder, "documents"), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),

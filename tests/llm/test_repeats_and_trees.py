@@ -89,6 +89,7 @@ def test_chunked_encoding_equals_the_tokenizer(spark):
     docs = spark.createDataFrame([(i if i % 9 else None, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     got = bpe.decode_documents(bpe.encode_documents(docs)).collect()
     assert sorted((r["ids"], r["text"]) for r in got) == sorted((ids, tokenizer.decode(ids, skip_special_tokens=False)) for ids in expected)
+    assert sorted(bpe.encode_documents(docs, decoded=True).collect(), key=str) == sorted(got, key=str)
     assert bpe.encode_documents(docs.limit(0)).count() == 0
 
 
