@@ -21,7 +21,8 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # The epoch milliseconds that a timestamp can hold: the years 1 to 9999.
 TIMESTAMP_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
-
+# Names of the fields that frame a JSON text while it is read; no feed uses them.
+_VALUES, _END = "_framed_values", "_framed_end"
 
 
 def _epoch_utc() -> Column:
@@ -86,12 +87,14 @@ def utc_to_millis(ts: Column | str) -> Column:
 def json_value(text: Column | str, kind: T.DataType) -> Column:
     """The value of a text that is exactly one JSON value of this type; null for anything else.
 
-    Spark's reader stops after the first value, so the text is read as the only element of an array:
-    then text after the value, or a second value, is an error.
+    Spark's reader stops after the first value. So the text is read as the only element of an array, and
+    that array as one field of an object: the field behind it is only found if the text ended there.
     """
-    found = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(kind), {"allowSingleQuotes": "false"})
-    # The lambda gives the parsed array a name, so it is parsed once for both uses.
-    return F.transform(F.array(found), lambda values: F.when(F.size(values) == 1, F.get(values, F.lit(0))))[0]
+    framed = F.concat(F.lit(f'{{"{_VALUES}":['), _col(text), F.lit(f'],"{_END}":1}}'))
+    fields = T.StructType([T.StructField(_VALUES, T.ArrayType(kind)), T.StructField(_END, T.IntegerType())])
+    found = F.from_json(framed, fields, {"allowSingleQuotes": "false"})
+    # The lambda gives the parsed object a name, so it is parsed once for both uses.
+    return F.transform(F.array(found), lambda w: F.when((w[_END] == 1) & (F.size(w[_VALUES]) == 1), w[_VALUES][0]))[0]
 
 
 def json_object(text: Column | str, schema: T.StructType) -> Column:

@@ -22,6 +22,7 @@ from marketbars.llm.text import utf8
 
 # One byte in this many ends a chunk, on average.
 CHUNK_BYTES = 512
+CACHED_WORDS = 1_600_000
 REMEMBERED_BYTES = 16 * 1024 * 1024
 ROWS = 256
 
@@ -44,7 +45,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, definition: str, chunk_bytes: int = CHUNK_BYTES, remembered_bytes: int = REMEMBERED_BYTES):
-        self.words = WordEncoder(definition)
+        self.words = WordEncoder(definition, CACHED_WORDS)
         self.chunk_bytes, self.remembered_bytes = chunk_bytes, remembered_bytes
         # Each chunk's text before its first white space, the ids from there to its last, and the text after.
         self.known: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
@@ -134,7 +135,7 @@ def _ids(encoder: ChunkEncoder, texts: pa.Array) -> pa.ListArray:
 
 
 def _texts(decoder: Decoder, ids: pa.ListArray) -> pa.Array:
-    every, ends = ids.flatten().to_pylist(), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
+    every, ends = ids.flatten().to_numpy().tolist(), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
     return pa.array([decoder.decode(every[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
 
 

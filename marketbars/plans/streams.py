@@ -19,7 +19,7 @@ from marketbars.plans.feeds import (
 )
 from marketbars.plans.sql import DECODED_LEVELS, DECODED_TRADES, TRADE_ORDER_SQL, bars_select, liquidity_select
 from marketbars.schemas import KEY_COLUMNS, LIQUIDITY, LIQUIDITY_COLUMNS, TRADE_BAR, TRADE_BAR_COLUMNS
-from marketbars.session import new_run_dir
+from marketbars.session import materialize, new_run_dir
 from marketbars.sources.keyed_table import KeyedTable
 from marketbars.sources.tables import read_table, stream_table
 from marketbars.sources.topics import book_events, trade_events
@@ -121,8 +121,9 @@ def upsert_trade_bars(spark: SparkSession, folder: str) -> DataFrame:
     the same batch again; the second merge changes nothing."""
     run = new_run_dir(spark, "upsert_trade_bars")
     table = bar_table(spark, f"{run}/table", read_table(spark, folder, "trade_agg_1min"))
-    v = table.merge(trade_bars(trade_events(read_table(spark, folder, "trade_messages"))))
-    table.merge(table.version_rows(v))
+    fresh = materialize(trade_bars(trade_events(read_table(spark, folder, "trade_messages"))), "fresh_rows")
+    table.merge(fresh)
+    table.merge(fresh)
     return table.read()
 
 
@@ -131,8 +132,9 @@ def upsert_book_liquidity(spark: SparkSession, folder: str) -> DataFrame:
     twice."""
     run = new_run_dir(spark, "upsert_book_liquidity")
     table = liquidity_table(spark, f"{run}/table", read_table(spark, folder, "ob_agg_1min"))
-    v = table.merge(book_liquidity(book_events(read_table(spark, folder, "book_messages"))))
-    table.merge(table.version_rows(v))
+    fresh = materialize(book_liquidity(book_events(read_table(spark, folder, "book_messages"))), "fresh_rows")
+    table.merge(fresh)
+    table.merge(fresh)
     return table.read()
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -96,19 +95,6 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def create_marker(spark: SparkSession, path: str) -> bool:
-    """Create an empty file; False if it exists. Of several callers, one gets True."""
-    fs, hpath = _hadoop_path(spark, path)
-    fs.mkdirs(hpath.getParent())
-    try:
-        fs.create(hpath, False).close()
-    except Py4JJavaError:
-        if fs.exists(hpath):
-            return False
-        raise
-    return True
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in ``path``; none if it does not exist."""
     fs, hpath = _hadoop_path(spark, path)

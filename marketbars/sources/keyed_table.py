@@ -1,34 +1,41 @@
-"""A keyed result table on plain Parquet with replay-safe merges.
+"""A keyed result table on plain Parquet.
 
-Spark's Parquet writer has no MERGE. The table is therefore kept as numbered versions: each merge
-writes only the incoming rows, as the next version, and the current table is, per key, the row of
-the highest version. So a merge costs a write of the batch, not a rewrite of the table.
+Spark's Parquet writer has no MERGE. So every merge appends its rows, with the time of writing, and the
+current table is, per key, the row written last. A merge costs a write of the batch, not of the table.
 
-``compact`` and ``reset`` start a new generation, a folder whose first version holds the whole
-table: ``<path>/base=<g>/version=<n>/``. Readers list and scan the latest generation only, however
-long the table lives. Compact from one place at a time.
+    <path>/base=<time>/                        the whole table as of that time
+    <path>/merges/writer=<name>/day=<date>/    rows merged since, by the day of writing
 
-A version number belongs to one write. A writer that may repeat a write, as a stream does after a
-failure, names itself and its batch; the table remembers the version of each writer's last batch,
-so a repeated batch finds its own version again and never that of another writer.
+``compact`` starts a new base from the merges of past days. Merges of the present day are never part of
+it, so none is lost, whoever writes meanwhile; readers take the latest base and what was written since.
 
-For a database target, write each batch to a staging table over JDBC and run one ``MERGE``
-statement there; the versioned folder is the default because it needs no server.
+A stream repeats its last batch after a failure. It names itself and its batches, and a repeated batch
+takes the time of its first attempt, so it does not win over what others merged in between.
+
+For a database target, write each batch to a staging table over JDBC and run one ``MERGE`` statement.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbars.session import create_marker, list_names, path_exists, read_text_file, write_text_file
+from marketbars.session import list_names, path_exists
+
+DAY_MICROS = 86_400_000_000
+BASE = "base="
+# ``written`` ranks the rows of a key; ``stored`` says which base holds a row.
+LOG = [T.StructField(name, T.LongType()) for name in ("written", "stored", "batch")]
+FOLDERS = [T.StructField("writer", T.StringType()), T.StructField("day", T.DateType())]
+
 
-VERSION = "version"
-BASE = "base"
-RESERVED_PER_FOLDER = 1000
+def now_micros() -> int:
+    return time.time_ns() // 1000
 
 
 class KeyedTable:
@@ -40,118 +47,93 @@ class KeyedTable:
         self.schema = schema
         self.keys = tuple(keys)
         self.columns = tuple(f.name for f in schema.fields)
-
-    # -- versions --------------------------------------------------------------------------
-    def _generation(self, version: int | None = None) -> int:
-        """The latest generation, or the one that ``version`` belongs to."""
-        started = [int(n.split("=", 1)[1]) for n in list_names(self.spark, self.path) if n.startswith(f"{BASE}=")]
-        for g in sorted(started, reverse=True):
-            if (version is None or g <= version) and path_exists(self.spark, f"{self._dir(g, g)}/_SUCCESS"):
-                return g
-        return 0
-
-    def _dir(self, generation: int, version: int) -> str:
-        return f"{self.path}/{BASE}={generation}/{VERSION}={version}"
-
-    def committed(self, version: int) -> bool:
-        """True when a write of ``version`` completed (Spark's success marker is present)."""
-        return path_exists(self.spark, f"{self._dir(self._generation(version), version)}/_SUCCESS")
-
-    def versions(self) -> list[int]:
-        """The versions that readers combine."""
-        names = list_names(self.spark, f"{self.path}/{BASE}={self._generation()}")
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{VERSION}="))
-
-    def _reserve(self) -> int:
-        """A version number that no other write has or will get."""
-        root = f"{self.path}/_reserved"
-        folders = [int(n) for n in list_names(self.spark, root)]
-        taken = [int(n) for n in list_names(self.spark, f"{root}/{max(folders)}") if n.isdigit()] if folders else []
-        version = max([0, *taken, *self.versions()]) + 1
-        while not create_marker(self.spark, f"{root}/{version // RESERVED_PER_FOLDER}/{version}"):
-            version += 1
-        return version
-
-    def base_version(self) -> int:
-        """The latest version that holds the whole table."""
-        return self._generation()
+        self._last: dict[str, int] = {}
 
     # -- writing ---------------------------------------------------------------------------
-    def _write(self, rows: DataFrame, generation: int, version: int) -> None:
-        # Only an unfinished attempt of this same version can be in the way; it is replaced.
-        rows.select(*self.columns).write.mode("overwrite").parquet(self._dir(generation, version))
-
     def create(self, initial: DataFrame | None = None) -> KeyedTable:
-        """Create the table as version 0 holding ``initial`` (or no rows).
-
-        Fails if the table already exists: an existing table is never overwritten.
-        """
-        if initial is None:
-            initial = self.spark.createDataFrame([], self.schema)
-        initial.select(*self.columns).write.mode("errorifexists").parquet(self._dir(0, 0))
+        """Create the table with ``initial`` (or no rows). An existing table is an error."""
+        return self._start(0, initial, "errorifexists")
+
+    def reset(self, initial: DataFrame | None = None) -> KeyedTable:
+        """Replace all rows of the existing table by ``initial`` (or no rows)."""
+        return self._start(now_micros(), initial, "errorifexists")
+
+    def _start(self, since: int, rows: DataFrame | None, mode: str) -> KeyedTable:
+        rows = self.spark.createDataFrame([], self.schema) if rows is None else rows
+        if "written" not in rows.columns:
+            rows = rows.select(*self.columns, *[F.lit(0).cast("long").alias(f.name) for f in LOG])
+        rows.write.mode(mode).parquet(f"{self.path}/{BASE}{since}")
         return self
 
-    def reset(self, initial: DataFrame | None = None) -> int:
-        """Replace all rows of the existing table by ``initial`` (or no rows); returns the version."""
-        version = self._reserve()
-        rows = self.spark.createDataFrame([], self.schema) if initial is None else initial
-        self._write(rows, version, version)
-        return version
+    def merge(self, rows: DataFrame, writer: str | None = None, batch_id: int = 0) -> None:
+        """Upsert ``rows`` on the key: each key's row replaces any earlier one.
 
-    def merge(self, rows: DataFrame, version: int | None = None, writer: str | None = None, batch_id: int = 0) -> int:
-        """Upsert ``rows`` on the key: each key's row replaces any earlier one. Returns the version.
-
-        ``writer`` and ``batch_id`` name a write that may be repeated. A repeated write whose version
-        is complete changes nothing, but its rows are still computed, because a streaming aggregate
-        must commit its state. A job that is a table's only writer may number its versions itself.
-        ``rows`` must hold at most one row per key.
+        ``writer`` and ``batch_id`` name a write that may be repeated. ``rows`` must hold at most one
+        row per key.
         """
-        if version is None:
-            version = self._reserve() if writer is None else self._version_of(writer, batch_id)
-        if self.committed(version):
-            rows.write.format("noop").mode("append").save()
+        now = now_micros()
+        written = now
+        if writer is None:
+            writer = uuid.uuid4().hex
         else:
-            self._write(rows, self._generation(version), version)
-        return version
-
-    def _version_of(self, writer: str, batch_id: int) -> int:
-        """The version of a writer's batch: the one it had before, if this is its last batch again."""
-        path = f"{self.path}/_writers/{writer}"
-        last = (read_text_file(self.spark, path) or "").split()
-        if last and int(last[0]) == batch_id:
-            return int(last[1])
-        version = self._reserve()
-        write_text_file(self.spark, path, f"{batch_id} {version}")
-        return version
-
-    def compact(self) -> int:
-        """Write the current table as the start of a new generation and return its version.
-
-        Earlier generations stay in place, and a retention job may delete them.
+            # A batch after the last one written here cannot be a repeated one.
+            if batch_id <= self._last.get(writer, batch_id):
+                written = self._first_attempt(writer, batch_id) or now
+            self._last[writer] = batch_id
+        log = {"written": written, "stored": now, "batch": batch_id}
+        day = F.lit(now // DAY_MICROS).cast("int")
+        rows.select(
+            *self.columns, *[F.lit(value).cast("long").alias(name) for name, value in log.items()], F.date_from_unix_date(day).alias("day")
+        ).write.mode("append").partitionBy("day").parquet(f"{self.path}/merges/writer={writer}")
+
+    def _first_attempt(self, writer: str, batch_id: int) -> int | None:
+        if not path_exists(self.spark, f"{self.path}/merges/writer={writer}"):
+            return None
+        same = (F.col("writer") == writer) & (F.col("batch") == batch_id)
+        return self._merges().where(same).agg(F.min("written")).first()[0]
+
+    def compact(self, before: int | None = None) -> bool:
+        """Start a new base from all merges of past days; False if there is nothing new to put in it.
+
+        A merge that takes longer than a day must not run meanwhile, so by default yesterday's merges
+        stay apart too. ``before`` is the time, in microseconds since the epoch, up to which merges
+        are taken. Earlier bases and their merges stay in place, and a retention job may delete them.
         """
-        version = self._reserve()
-        self._write(self.read(before_version=version), version, version)
-        return version
+        before = (now_micros() // DAY_MICROS - 1) * DAY_MICROS if before is None else before
+        if before <= self._since():
+            return False
+        self._start(before, self._latest(self._log(before), *[f.name for f in LOG]), "overwrite")
+        return True
 
     # -- reading ---------------------------------------------------------------------------
-    def version_rows(self, version: int) -> DataFrame:
-        """The rows written by one merge, as stored."""
-        return self.spark.read.schema(self.schema).parquet(self._dir(self._generation(version), version))
-
-    def _log(self, before_version: int | None = None) -> DataFrame:
-        generation = self._generation(None if before_version is None else before_version - 1)
-        schema = T.StructType(self.schema.fields + [T.StructField(VERSION, T.IntegerType())])
-        log = self.spark.read.schema(schema).parquet(f"{self.path}/{BASE}={generation}")
-        return log if before_version is None else log.where(F.col(VERSION) < before_version)
-
-    def read(self, before_version: int | None = None) -> DataFrame:
-        """The current table: per key, the row of the highest version (optionally as of before
-        ``before_version``). One aggregation on the key; partial aggregation keeps a key that
-        was merged many times cheap."""
-        values = [c for c in self.columns if c not in self.keys]
-        latest = self._log(before_version).groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(VERSION)).alias("_row")
-        )
-        return latest.select(*[F.col(k) for k in self.keys], *[F.col(f"_row.{c}").alias(c) for c in values]).select(
-            *self.columns
-        )
+    def _since(self) -> int:
+        """When the latest complete base was started."""
+        started = [n for n in list_names(self.spark, self.path) if n.startswith(BASE)]
+        return max([int(n.removeprefix(BASE)) for n in started if path_exists(self.spark, f"{self.path}/{n}/_SUCCESS")])
+
+    def _merges(self) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, *LOG, *FOLDERS])
+        return self.spark.read.schema(schema).parquet(f"{self.path}/merges")
+
+    def _log(self, before: int | None = None) -> DataFrame:
+        """The rows of the latest base and all merged since, up to ``before``."""
+        since = self._since()
+        base = self.spark.read.schema(T.StructType([*self.schema.fields, *LOG])).parquet(f"{self.path}/{BASE}{since}")
+        if not path_exists(self.spark, f"{self.path}/merges"):
+            return base
+        day = F.date_from_unix_date(F.lit(since // DAY_MICROS).cast("int"))
+        merged = self._merges().where((F.col("day") >= day) & (F.col("stored") >= since))
+        return base.unionByName((merged if before is None else merged.where(F.col("stored") < before)).drop("writer", "day"))
+
+    def _latest(self, log: DataFrame, *more: str) -> DataFrame:
+        values = [*(c for c in self.columns if c not in self.keys), *more]
+        rows = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("written")).alias("_row"))
+        return rows.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*self.columns, *more)
+
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The current table: per key, the row written last. One aggregation on the key; partial
+        aggregation keeps a key that was merged many times cheap.
+
+        ``only`` is a condition on the log, for example on ``batch``, that leaves out some merges.
+        """
+        return self._latest(self._log() if only is None else self._log().where(only))

@@ -4,9 +4,9 @@ Late messages of a later hour may belong to bars already written by an earlier h
 close cannot be revised from stored prices alone, so each slice keeps, beside the bar table, a
 keyed table of mergeable bar state (first and last ordering key with their prices, extremes and
 sums). A slice aggregates its own messages, merges them with the stored state of only the bars
-it touches, and writes the merged state and the finished bars under the slice's version. A
-slice reads state only from versions before its own, so rerunning any slice rewrites the same
-rows and changes nothing.
+it touches, and writes the merged state and the finished bars under the slice's number. A slice
+reads state only from slices before its own, so rerunning any slice writes the same rows again
+and changes nothing. The state table must not be compacted while slices may be rerun.
 """
 
 from __future__ import annotations
@@ -34,8 +34,11 @@ def state_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, STATE_KEYS)
 
 
-def backfill_slice(messages: DataFrame, bars: KeyedTable, state: KeyedTable, hour: int, version: int) -> None:
-    """Merge the trades that arrived in UTC ``hour`` (hours since the epoch) under ``version``."""
+WRITER = "backfill"
+
+
+def backfill_slice(messages: DataFrame, bars: KeyedTable, state: KeyedTable, hour: int, number: int) -> None:
+    """Merge the trades that arrived in UTC ``hour`` (hours since the epoch) as slice ``number``."""
     # A range on msg_ts itself, so the scan skips row groups and files outside the hour.
     start = F.timestamp_micros(F.lit(hour * HOUR_MICROS))
     end = F.timestamp_micros(F.lit((hour + 1) * HOUR_MICROS))
@@ -48,22 +51,22 @@ def backfill_slice(messages: DataFrame, bars: KeyedTable, state: KeyedTable, hou
     if span["lo"] is None:
         return
     prior = (
-        state.read(before_version=version)
+        state.read(F.col("batch") < number)
         .where(F.col("window.start").between(F.lit(span["lo"]), F.lit(span["hi"])))
         .join(touched, on=list(STATE_KEYS), how="left_semi")
     )
-    merged = combine_bar_states(prior.unionByName(slice_state)).sortWithinPartitions("window")
-    state.merge(merged, version=version)
-    bars.merge(finish_bars(state.version_rows(version)), version=version)
+    merged = materialize(combine_bar_states(prior.unionByName(slice_state)).sortWithinPartitions("window"), "backfill_state")
+    state.merge(merged, WRITER, number)
+    bars.merge(finish_bars(merged), WRITER, number)
 
 
-def backfill_trade_bars(messages: DataFrame, bars: KeyedTable, state: KeyedTable, first_version: int = 1) -> list[int]:
+def backfill_trade_bars(messages: DataFrame, bars: KeyedTable, state: KeyedTable, first_number: int = 1) -> list[int]:
     """Backfill ``bars`` from ``messages`` one arrival hour at a time, oldest first.
 
     The list of hours is the only thing brought to the driver (one row per hour with data).
-    Returns the hours processed; hour i (0-based) is written as version ``first_version + i``.
+    Returns the hours processed; hour i (0-based) is slice ``first_number + i``.
     """
     hours = [r[0] for r in messages.select(arrival_hour().alias("h")).distinct().orderBy("h").collect()]
     for i, hour in enumerate(hours):
-        backfill_slice(messages, bars, state, hour, first_version + i)
+        backfill_slice(messages, bars, state, hour, first_number + i)
     return hours

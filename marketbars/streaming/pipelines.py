@@ -4,8 +4,8 @@ Each job reads a topic as a stream with its declared schema, decodes it, sets a
 event-time watermark, aggregates per one-minute window and symbol, and writes:
 
 * ``update`` mode into a keyed table: every trigger's revised rows are merged on
-  (window_start, symbol) under a version that belongs to the stream's micro-batch, so a batch
-  replayed after a failure changes nothing, and other writers may merge in between;
+  (window_start, symbol) under the stream's name and batch number, so a batch replayed after a
+  failure changes nothing, and other writers may merge in between;
 * ``append`` mode into Parquet partitioned by UTC date: each row is written once, when its
   minute is closed by the watermark; the file sink's commit log keeps restarts free of
   duplicate files or rows.
@@ -31,7 +31,8 @@ from marketbars.sources.topics import book_events, trade_events
 
 WATERMARK_DELAY = "5 seconds"
 TRIGGER_INTERVAL = "10 seconds"
-# Every this many micro-batches a stream rewrites its keyed table as a new base (hourly at 10 s).
+# Every this many micro-batches (hourly at 10 s) a stream has its keyed table take in past days' merges,
+# which it does once a day.
 COMPACT_EVERY = 360
 
 
@@ -62,8 +63,8 @@ def upsert_stream(
     name_in_table = _writer_name(rows.sparkSession, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = table.merge(batch, writer=name_in_table, batch_id=batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0 and table.base_version() < version:
+        table.merge(batch, writer=name_in_table, batch_id=batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact()
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)

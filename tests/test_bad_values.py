@@ -43,11 +43,12 @@ def test_only_the_bad_level_is_rejected(spark, element):
 def test_only_one_whole_json_value_is_accepted(spark):
     trade = '{"T":1704067200000,"p":"1","q":"2","m":true}'
     bad = (trade + " junk", trade + trade, f"{trade},{trade}", trade.replace('"', "'"), f"[{trade}]")
+    bad += (trade + "]", trade + "] junk", f"{trade}],[{trade}", trade + "}", f'{trade},"x":{trade}', f'{trade}}} {{"x":1')
     got = {r["seq"]: r["reason"] for r in parse_trade_frames(frames(spark, trade, *bad)).collect()}
-    assert got == {0: None} | {i: "malformed" for i in range(1, 6)}
+    assert got == {0: None} | {i: "malformed" for i in range(1, 12)}
     good = json.dumps(GOOD)
-    decoded = decode_trade_messages(topic(spark, good, good + " junk", good + good, good.replace('"', "'"))).collect()
-    assert [r["symbol"] for r in sorted(decoded, key=lambda r: r["msg_offset"])] == ["A", None, None, None]
+    decoded = decode_trade_messages(topic(spark, good, good + " junk", good + good, good.replace('"', "'"), good + "] junk")).collect()
+    assert [r["symbol"] for r in sorted(decoded, key=lambda r: r["msg_offset"])] == ["A", None, None, None, None]
     levels = decode_book_messages(topic(spark, f"[{good}]", good, f"[{good}] junk", f"[{good}][{good}]", f"[{good},5]")).collect()
     assert sorted((r["msg_offset"], r["level_index"], r["symbol"]) for r in levels if r["symbol"]) == [(0, 1, "A"), (1, 1, "A"), (4, 1, "A")]
 

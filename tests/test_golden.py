@@ -10,7 +10,7 @@ from marketbars.operators.bars import book_liquidity, trade_bars
 from marketbars.schemas import FRAME_ENVELOPE, KEY_COLUMNS, TOPIC_RECORD, TRADE_BAR
 from marketbars.session import new_run_dir
 from marketbars.sources import frames as fr
-from marketbars.sources.keyed_table import KeyedTable
+from marketbars.sources.keyed_table import KeyedTable, now_micros
 from marketbars.sources.topics import book_events, decode_book_messages, trade_events
 
 B = 1704067200000
@@ -190,12 +190,12 @@ def test_keyed_table_upsert_is_replay_safe(spark):
 
     table = KeyedTable(spark, path, TRADE_BAR, KEY_COLUMNS).create(rows(("A", 1.0)))
     batch = rows(("A", 2.0), ("B", 3.0))
-    v = table.merge(batch)
+    table.merge(batch, "w", 1)
     table.merge(batch)
-    table.merge(batch, version=v)
+    table.merge(batch, "w", 1)
     got = sorted((r["symbol"], r["open_price"]) for r in table.read().collect())
     assert got == [("A", 2.0), ("B", 3.0)]
-    assert sorted(r["symbol"] for r in table.read(before_version=v).collect()) == ["A"]
+    assert sorted((r["symbol"], r["open_price"]) for r in table.read("batch < 1").collect()) == [("A", 2.0), ("B", 3.0)]
 
 
 def test_keyed_table_rewrite_sets_a_base_that_reads_start_from(spark):
@@ -208,14 +208,8 @@ def test_keyed_table_rewrite_sets_a_base_that_reads_start_from(spark):
     table = KeyedTable(spark, path, TRADE_BAR, KEY_COLUMNS).create(rows((0, "A", 1.0), (1, "A", 1.0)))
     table.merge(rows((0, "A", 2.0)))
     table.merge(rows((2, "B", 3.0)))
-    base = table.compact()
-    latest = table.merge(rows((1, "A", 4.0)))
-    assert table.base_version() == base
-    assert table.versions() == [base, latest]
+    assert table.compact(before=now_micros()) and not table.compact()
+    table.merge(rows((1, "A", 4.0)))
     got = sorted((r["window_start"].minute, r["symbol"], r["open_price"]) for r in table.read().collect())
     assert got == [(0, "A", 2.0), (1, "A", 4.0), (2, "B", 3.0)]
-    assert table.version_rows(base).count() == 3
-    past = sorted((r["window_start"].minute, r["open_price"]) for r in table.read(before_version=2).collect())
-    assert past == [(0, 2.0), (1, 1.0)]
-    v = table.compact()
-    assert table.base_version() == v and table.read().count() == 3
+    assert table.compact(before=now_micros()) and table.read().count() == 3

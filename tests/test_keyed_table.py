@@ -7,6 +7,7 @@ import pytest
 
 from marketbars.schemas import KEY_COLUMNS, TRADE_BAR
 from marketbars.session import new_run_dir
+from marketbars.sources import keyed_table
 from marketbars.sources.keyed_table import KeyedTable
 from marketbars.sources.tables import stream_folder
 from marketbars.streaming import pipelines as pl
@@ -27,22 +28,42 @@ def values(table):
     return {r["symbol"]: r["open_price"] for r in table.read().collect()}
 
 
-def test_a_repeated_batch_finds_its_own_version(spark, table):
-    first = table.merge(bar(spark, 0, "A", 1), writer="w", batch_id=0)
+def test_a_repeated_batch_does_not_win_over_later_merges(spark, table):
+    table.merge(bar(spark, 0, "A", 1), writer="w", batch_id=0)
     table.merge(bar(spark, 0, "A", 2))
-    assert table.merge(bar(spark, 0, "A", 1), writer="w", batch_id=0) == first
-    assert values(table) == {"A": 2.0}
-    assert table.merge(bar(spark, 0, "B", 3), writer="other", batch_id=0) > first
-    assert values(table) == {"A": 2.0, "B": 3.0}
+    for writing in (table, KeyedTable(spark, table.path, TRADE_BAR, KEY_COLUMNS)):
+        writing.merge(bar(spark, 0, "A", 1), writer="w", batch_id=0)
+        assert values(table) == {"A": 2.0}
+    table.merge(bar(spark, 0, "B", 3), writer="other", batch_id=0)
+    table.merge(bar(spark, 0, "A", 4), writer="w", batch_id=1)
+    assert values(table) == {"A": 4.0, "B": 3.0}
 
 
-def test_readers_list_the_latest_generation_only(spark, table):
+def test_readers_scan_the_latest_base_and_what_came_after_it(spark, table, monkeypatch):
+    real = keyed_table.now_micros
+    monkeypatch.setattr(keyed_table, "now_micros", lambda: real() - 3 * keyed_table.DAY_MICROS)
     for i in range(5):
         table.merge(bar(spark, 0, "A", i))
-    base = table.compact()
-    assert table.versions() == [base]
-    assert all(f"base={base}/" in f for f in table.read().inputFiles())
-    assert values(table) == {"A": 4.0}
+    monkeypatch.undo()
+    table.merge(bar(spark, 0, "B", 7))
+    assert table.compact() and not table.compact()
+    since = table._since()
+    assert since > 0 and all(f"base={since}/" in f or "/merges/" in f for f in table.read().inputFiles())
+    assert values(table) == {"A": 4.0, "B": 7.0}
+
+
+def test_no_merge_is_lost_while_a_compaction_is_half_done(spark, table, monkeypatch):
+    table.merge(bar(spark, 0, "A", 1))
+    start = KeyedTable._start
+
+    def slow_start(self, since, rows, mode):
+        table.merge(bar(spark, 0, "B", 2))
+        start(self, since, rows, mode)
+        table.merge(bar(spark, 0, "A", 3))
+
+    monkeypatch.setattr(KeyedTable, "_start", slow_start)
+    assert table.compact(before=keyed_table.now_micros())
+    assert values(table) == {"A": 3.0, "B": 2.0}
 
 
 def test_reset_empties_a_table_that_create_refuses_to_overwrite(spark, table):
