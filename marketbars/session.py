@@ -95,6 +95,13 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder its final name, in one step where the file system can."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.rename(hpath, _hadoop_path(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in ``path``; none if it does not exist."""
     fs, hpath = _hadoop_path(spark, path)

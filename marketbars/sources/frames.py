@@ -63,20 +63,24 @@ def parse_trade_frames(frames: DataFrame) -> DataFrame:
 
 def normalize_trades(frames: DataFrame) -> DataFrame:
     """Valid frames as typed trades: symbol, ts, price, qty, side, seq (replays repeat)."""
-    return (
-        parse_trade_frames(frames)
-        .where(F.col("reason").isNull())
-        .select(F.col("norm_symbol").alias("symbol"), "ts", "price", "qty", "side", "seq")
+    return valid_trades(parse_trade_frames(frames))
+
+
+def valid_trades(parsed: DataFrame) -> DataFrame:
+    """As ``normalize_trades``, from the result of ``parse_trade_frames``."""
+    return parsed.where(F.col("reason").isNull()).select(
+        F.col("norm_symbol").alias("symbol"), "ts", "price", "qty", "side", "seq"
     )
 
 
 def trade_rejects(frames: DataFrame) -> DataFrame:
     """Invalid frames, copied as captured, with their reason."""
-    return (
-        parse_trade_frames(frames)
-        .where(F.col("reason").isNotNull())
-        .select("symbol", "receive_ts", "seq", "value", "reason")
-    )
+    return rejected_trades(parse_trade_frames(frames))
+
+
+def rejected_trades(parsed: DataFrame) -> DataFrame:
+    """As ``trade_rejects``, from the result of ``parse_trade_frames``."""
+    return parsed.where(F.col("reason").isNotNull()).select("symbol", "receive_ts", "seq", "value", "reason")
 
 
 def _side_levels(arr: Column, order_type: str) -> Column:
@@ -126,9 +130,14 @@ def parse_depth_frames(frames: DataFrame) -> DataFrame:
 
 def flatten_depth(frames: DataFrame) -> DataFrame:
     """One row per valid level: symbol, ts (the frame's receive_ts), price, qty, order_type, seq, level."""
-    parsed = parse_depth_frames(frames).where(F.col("reason").isNull())
+    return valid_levels(parse_depth_frames(frames))
+
+
+def valid_levels(parsed: DataFrame) -> DataFrame:
+    """As ``flatten_depth``, from the result of ``parse_depth_frames``."""
     return (
-        parsed.select(
+        parsed.where(F.col("reason").isNull())
+        .select(
             F.col("norm_symbol").alias("symbol"),
             F.col("receive_ts").alias("ts"),
             "seq",
@@ -143,7 +152,11 @@ def depth_rejects(frames: DataFrame) -> DataFrame:
 
     One pass: each frame yields either its own reject or the rejects of its bad levels.
     """
-    parsed = parse_depth_frames(frames)
+    return rejected_levels(parse_depth_frames(frames))
+
+
+def rejected_levels(parsed: DataFrame) -> DataFrame:
+    """As ``depth_rejects``, from the result of ``parse_depth_frames``."""
     frame_reject = F.array(
         F.struct(
             F.lit(None).cast("string").alias("order_type"),

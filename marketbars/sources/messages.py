@@ -29,7 +29,12 @@ def encode_trades(trades: DataFrame) -> DataFrame:
 def encode_depth_frames(frames: DataFrame) -> DataFrame:
     """One message per depth frame not rejected whole: msg_key, seq and a JSON array of its
     valid levels, bids first, as objects {symbol, ts, price, qty, order_type}; ``[]`` if none."""
-    parsed = parse_depth_frames(frames).where(F.col("reason").isNull())
+    return encode_levels(parse_depth_frames(frames))
+
+
+def encode_levels(parsed: DataFrame) -> DataFrame:
+    """As ``encode_depth_frames``, from the result of ``parse_depth_frames``."""
+    parsed = parsed.where(F.col("reason").isNull())
     levels = F.transform(
         F.filter("levels", lambda lv: lv["valid"]),
         lambda lv: F.struct(

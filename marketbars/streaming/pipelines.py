@@ -96,7 +96,12 @@ def trade_bar_rows(messages: DataFrame, delay: str | None = WATERMARK_DELAY) ->
 def frame_bar_rows(frames: DataFrame, delay: str | None = WATERMARK_DELAY) -> DataFrame:
     """Streaming one-minute bars straight from captured trade frames: valid frames only, timed
     by trade time, open and close ordered by trade time then capture sequence."""
-    trades = normalize_trades(frames).withColumn("event_time", event_instant("ts"))
+    return captured_bar_rows(normalize_trades(frames), delay)
+
+
+def captured_bar_rows(trades: DataFrame, delay: str | None = WATERMARK_DELAY) -> DataFrame:
+    """As ``frame_bar_rows``, from typed trades that carry their capture sequence."""
+    trades = trades.withColumn("event_time", event_instant("ts"))
     if delay:
         trades = trades.withWatermark("event_time", delay)
     return trade_bars(trades, order_by=("ts", "seq"))
