@@ -175,7 +175,7 @@ def _check_context(lookback: int, max_context: int) -> None:
         raise ValueError(f"lookback {lookback} is more than the predictor's context of {max_context} bars")
 
 
-def _predict_groups(framed: DataFrame, predictor_spec: str) -> DataFrame:
+def _predict_groups(framed: DataFrame, predictor_spec: str | Predictor) -> DataFrame:
     """Apply the predictor per symbol to rows with ``role``; returns one OHLCV row per horizon row."""
     blanked = framed.select(
         "symbol",
@@ -202,8 +202,10 @@ def _predict_groups(framed: DataFrame, predictor_spec: str) -> DataFrame:
 _WORKER_PREDICTORS: dict[str, Predictor] = {}
 
 
-def _worker_predictor(spec: str) -> Predictor:
+def _worker_predictor(spec: str | Predictor) -> Predictor:
     """Load each predictor once per task, not once per group."""
+    if not isinstance(spec, str):
+        return spec
     if spec not in _WORKER_PREDICTORS:
         _WORKER_PREDICTORS[spec] = load_predictor(spec)
     return _WORKER_PREDICTORS[spec]
@@ -211,7 +213,7 @@ def _worker_predictor(spec: str) -> Predictor:
 
 def forecast_bars(
     series: DataFrame,
-    predictor: str = "last_value",
+    predictor: str | Predictor = "last_value",
     lookback: int = LOOKBACK,
     pred_len: int = PRED_LEN,
     max_context: int = MAX_CONTEXT,
@@ -225,7 +227,7 @@ def forecast_bars(
 
 def forecast_ahead(
     series: DataFrame,
-    predictor: str = "last_value",
+    predictor: str | Predictor = "last_value",
     lookback: int = LOOKBACK,
     horizon: int = PRED_LEN,
     step_minutes: int = 1,
@@ -249,6 +251,23 @@ def forecast_ahead(
     return _predict_groups(ctx_rows.unionByName(future), predictor)
 
 
+def forecast_latest(
+    series: DataFrame, predictor: str | Predictor = "last_value", lookback: int = LOOKBACK, pred_len: int = PRED_LEN
+) -> DataFrame:
+    """Forecast each symbol's latest ``pred_len`` bars from the ``lookback`` bars before them.
+    Symbols with fewer than ``lookback + pred_len`` bars are skipped."""
+    n = lookback + pred_len
+    latest = last_bars(series, n).where(F.col("bars_kept") >= n)
+    role = F.when(F.col("back_no") > pred_len, F.lit(CONTEXT)).otherwise(F.lit(HORIZON))
+    return _predict_groups(latest.withColumn("role", role), predictor)
+
+
+def without_latest(series: DataFrame, lookback: int = LOOKBACK, pred_len: int = PRED_LEN) -> DataFrame:
+    """The numbered series without the bars that ``forecast_latest`` forecasts."""
+    numbered = number_series(series)
+    return numbered.where((F.col("bars") < lookback + pred_len) | (F.col("bar_no") <= F.col("bars") - pred_len))
+
+
 def holdout_error(series: DataFrame, forecast: DataFrame, pred_len: int = PRED_LEN) -> DataFrame:
     """symbol, horizon_bars, mae_close, mae_volume of a hold-out forecast against actual bars."""
     actual = series.select("symbol", "timestamp", F.col("close").alias("a_close"), F.col("volume").alias("a_volume"))

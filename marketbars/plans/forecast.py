@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import series as ser
+from marketbars.operators import trained
+from marketbars.session import new_run_dir
 from marketbars.sources.tables import read_table
 
-# Spark setting naming the predictor of ``bar_forecast``: ``last_value``, ``drift`` or
+# Spark setting naming the predictor of ``bar_forecast``: ``trained``, ``last_value``, ``drift`` or
 # ``package.module:factory`` for an installed model.
 PREDICTOR_SETTING = "marketbars.forecast.predictor"
 
@@ -118,6 +120,21 @@ WHERE t.origin + 60 <= t.n GROUP BY t.symbol, t.origin, o.timestamp"""
 
 def bar_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Read back the bar table and forecast each symbol's next 60 bar timestamps from its first
-    400 bars with the predictor named in ``marketbars.forecast.predictor`` (default ``drift``)."""
-    spec = spark.conf.get(PREDICTOR_SETTING, "drift")
-    return ser.forecast_bars(_series(spark, folder), spec)
+    400 bars with the predictor named in ``marketbars.forecast.predictor``.
+
+    By default that is one model for all symbols, trained beforehand on their first 400 bars only.
+    """
+    series, predictor = _series(spark, folder), spark.conf.get(PREDICTOR_SETTING, "trained")
+    if predictor == "trained":
+        path = f"{new_run_dir(spark, 'bar_forecast')}/model"
+        trained.train_and_save(ser.first_bars(series, ser.LOOKBACK), path)
+        predictor = trained.load(spark, path)
+    return ser.forecast_bars(series, predictor)
+
+
+def trained_bar_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Train one model on the bars of all symbols, save it, and forecast each symbol's latest 60 bars
+    with the saved model. The forecast bars are held out from training."""
+    series, path = _series(spark, folder), f"{new_run_dir(spark, 'trained_bar_forecast')}/model"
+    trained.train_and_save(ser.without_latest(series), path)
+    return ser.forecast_latest(series, trained.load(spark, path))
