@@ -10,9 +10,11 @@ from marketbars.functions import floor_millis, millis_to_utc
 from marketbars.operators.bars import book_liquidity, trade_bars
 from marketbars.operators.watermark import book_watermarks, trade_watermarks
 from marketbars.plans.sql import DECODED_LEVELS, DECODED_TRADES, TRADE_ORDER_SQL, bars_select, liquidity_select, minute_start
-from marketbars.session import materialize
-from marketbars.sources.tables import read_table
+from marketbars.session import materialize, new_run_dir
+from marketbars.sources.tables import read_table, stream_table
 from marketbars.sources.topics import trade_events, with_levels
+from marketbars.streaming.late import LateTrades, start_late_trades
+from marketbars.streaming.pipelines import run_to_end
 
 _ARRIVAL_SQL = "msg_ts, partition_id, msg_offset"
 
@@ -102,3 +104,32 @@ def liquidity_watermarked(spark: SparkSession, folder: str) -> DataFrame:
 LIQUIDITY_WATERMARKED_SQL = f"""WITH {DECODED_LEVELS}, {_BOOK_MARKS_SQL},
 on_time AS (SELECT * FROM marked_levels WHERE NOT late)
 {liquidity_select('on_time')}"""
+
+
+def late_trade_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the trade topic into published bars, keep the trades that came too late for them, and
+    return each bar that these correct."""
+    run = new_run_dir(spark, "late_trade_corrections")
+    tables = LateTrades(spark, f"{run}/tables").create()
+    run_to_end(start_late_trades(stream_table(spark, folder, "trade_messages"), tables, f"{run}/checkpoint", available_now=True))
+    return tables.corrections()
+
+
+LATE_TRADE_CORRECTIONS_SQL = f"""WITH {DECODED_TRADES},
+sliced AS (SELECT *, epoch_us(msg_ts) // 600000000 AS slice FROM trades),
+newest AS (SELECT slice, max(ts) AS ts FROM sliced GROUP BY slice),
+watermarks AS (
+    SELECT slice, max(ts) OVER (ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS watermark FROM newest
+),
+marked AS (
+    SELECT s.*, coalesce(ts - ((ts % 60000) + 60000) % 60000 + 60000 <= watermark, false) AS late
+    FROM sliced s JOIN watermarks w ON s.slice = w.slice
+),
+on_time AS (SELECT * FROM marked WHERE NOT late),
+late AS (SELECT {minute_start('ts')} AS window_start, symbol, count(*) AS late_trades FROM marked WHERE late GROUP BY 1, 2),
+published AS ({bars_select('on_time', TRADE_ORDER_SQL)}),
+corrected AS ({bars_select('marked', TRADE_ORDER_SQL)})
+SELECT c.window_start, c.symbol, late_trades, p.close_price AS published_close, p.total_qty AS published_qty,
+       c.open_price, c.high_price, c.low_price, c.close_price, c.total_qty, c.vwap, c.buy_qty, c.sell_qty
+FROM late l JOIN corrected c ON l.window_start = c.window_start AND l.symbol = c.symbol
+LEFT JOIN published p ON l.window_start = p.window_start AND l.symbol = p.symbol"""

@@ -43,7 +43,12 @@ def backfill_slice(messages: DataFrame, bars: KeyedTable, state: KeyedTable, hou
     start = F.timestamp_micros(F.lit(hour * HOUR_MICROS))
     end = F.timestamp_micros(F.lit((hour + 1) * HOUR_MICROS))
     in_hour = (F.col("msg_ts") >= start) & (F.col("msg_ts") < end)
-    slice_state = materialize(bar_state(trade_events(messages.where(in_hour))), "backfill_slice")
+    merge_trades(trade_events(messages.where(in_hour)), bars, state, WRITER, number)
+
+
+def merge_trades(trades: DataFrame, bars: KeyedTable, state: KeyedTable, writer: str, number: int) -> None:
+    """Revise ``bars`` by trades that were not counted before, as slice ``number`` of ``writer``."""
+    slice_state = materialize(bar_state(trades), "slice_state")
     touched = slice_state.select(*STATE_KEYS)
     # Only stored bars in the time range this slice touches can merge with it; the range keeps
     # the state scan proportional to the slice (state is written sorted by window start).
@@ -55,9 +60,9 @@ def backfill_slice(messages: DataFrame, bars: KeyedTable, state: KeyedTable, hou
         .where(F.col("window.start").between(F.lit(span["lo"]), F.lit(span["hi"])))
         .join(touched, on=list(STATE_KEYS), how="left_semi")
     )
-    merged = materialize(combine_bar_states(prior.unionByName(slice_state)).sortWithinPartitions("window"), "backfill_state")
-    state.merge(merged, WRITER, number)
-    bars.merge(finish_bars(merged), WRITER, number)
+    merged = materialize(combine_bar_states(prior.unionByName(slice_state)).sortWithinPartitions("window"), "merged_state")
+    state.merge(merged, writer, number)
+    bars.merge(finish_bars(merged), writer, number)
 
 
 def backfill_trade_bars(messages: DataFrame, bars: KeyedTable, state: KeyedTable, first_number: int = 1) -> list[int]:
