@@ -73,6 +73,10 @@ def source_targets(
     )
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+
+
 def _due(fraction: Column, tilt: Column) -> Column:
     """The time at which a source has used ``fraction`` of its target: the inverse of (1 - a) t + a t^2."""
     start = 1 - tilt
@@ -93,7 +97,7 @@ def plan_mix(docs: DataFrame, weights=WEIGHTS, tilts=TILTS, max_repeats: int = 3
     """
     key = F.xxhash64("doc_id")
     sizes = materialize(
-        docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")),
+        docs.select("doc_id", "source", _words(F.col("text")).alias("size")),
         "source_sizes",
     ).withColumns({"slice": F.pmod(key, F.lit(slices)), "key": key})
     targets = source_targets(sizes, weights, tilts, max_repeats)
@@ -132,17 +136,20 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 
     A document is repeated as often as its taken words fill it, rounded, so the one that a source
     takes in part is in if at least half of it is. Every copy stands where its own pass over the
-    source is due. Documents without words have no place in a mix.
+    source is due. Documents without words have no place in a mix. Rows that repeat an id are told
+    apart by their number of words; those that share it too stand together, at the earliest place.
     """
     plan = plan_mix(docs, **options)
     copies = plan.select(
         F.col("doc_id").alias("_mix_id"),
+        F.col("size").alias("_mix_size"),
         F.col("positions").alias("_mix_positions"),
         F.round(F.try_divide("taken", "size")).cast("int").alias("_mix_copies"),
     )
-    copies = copies.filter("_mix_copies > 0").dropDuplicates(["_mix_id"])
+    plans = F.min(F.struct("_mix_positions", "_mix_copies"))
+    copies = copies.filter("_mix_copies > 0").groupBy("_mix_id", "_mix_size").agg(plans.alias("_mix")).select("_mix_id", "_mix_size", "_mix.*")
     return (
-        docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mix_id"]))
+        docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mix_id"]) & (_words(docs["text"]) == copies["_mix_size"]))
         .withColumn("_mix_position", F.explode(F.slice("_mix_positions", F.lit(1), F.col("_mix_copies"))))
         .repartitionByRange("_mix_position", "_mix_id")
         .sortWithinPartitions("_mix_position", "_mix_id")

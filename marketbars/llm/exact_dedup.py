@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.text import WHITE_SPACE, keep_ids
+from marketbars.llm.text import WHITE_SPACE
 
 
 def content_hash(text: Column) -> Column:
@@ -52,9 +52,15 @@ def duplicate_groups(docs: DataFrame, hash_text: Callable[[Column], Column] = co
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each text, in its own columns."""
-    kept = keep_ids(docs, duplicate_groups(docs).filter("kept").select("doc_id"))
-    return kept.dropDuplicates(["doc_id", "text"])
+    """``docs`` with one row for each text, the one with the smallest doc_id, in its own columns.
+
+    A null text counts as empty. A row with a null id stays only if all rows with its text have none;
+    of rows that also share the id, any one stays. An empty table gives an empty result.
+    """
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")
+    row = F.struct(*[docs[c] for c in docs.columns])
+    rows = docs.select(text.alias("text"), F.struct(F.isnull("doc_id"), "doc_id").alias("rank"), row.alias("row"))
+    return rows.groupBy(content_hash(F.col("text")), "text").agg(F.min_by("row", "rank").alias("row")).select("row.*")
 
 
 DUPLICATE_GROUPS_SQL = r"""

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.components import components
-from marketbars.llm.text import keep_ids, utf8
+from marketbars.llm.text import WORD, keep_ids, utf8
 from marketbars.session import materialize
 
 WORDS = 5
@@ -314,7 +314,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     inside = coarse.select(F.col("node").alias("doc_id"), F.col("root").alias("region"))
     inside = inside.union(coarse.select("root", "root").distinct()).join(filled.select("doc_id", F.col("n_shingles").alias("size")), "doc_id")
-    texts = known.select("doc_id", F.col("text").alias("data"))
+    # A row without words may share its id with one that has some; only the latter can be linked.
+    texts = known.filter(F.col("text").cast("string").rlike(WORD)).select("doc_id", F.col("text").alias("data"))
     grouped = components(_links(inside, REGION_SHINGLES, texts, _group_by_texts).union(copies))
     return described.join(grouped, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.rules import MEASURES, count_all
-from marketbars.llm.text import keep_ids, utf8
+from marketbars.llm.text import utf8
 
 BUCKETS = 1024
 TRAINING_ROWS = 8_000
@@ -154,6 +154,14 @@ def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> np.ndarray:
     return fit_linear(x, labels)
 
 
+def _scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    scores = np.zeros(len(texts))
+    for i, raw in enumerate(value.as_py() for value in texts):
+        if raw:
+            scores[i] = 1 / (1 + np.exp(-(features(raw, _read(raw)) @ weights[:-1] + weights[-1])))
+    return scores
+
+
 def score_quality(docs: DataFrame, threshold: float = 0.5, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """doc_id, quality (a probability) and kept, one row per document.
 
@@ -165,17 +173,22 @@ def score_quality(docs: DataFrame, threshold: float = 0.5, training_rows: int =
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = []
-            for raw in (value.as_py() for value in batch.column(1)):
-                z = features(raw, _read(raw)) @ weights[:-1] + weights[-1] if raw else -np.inf
-                scores.append(float(1 / (1 + np.exp(-z))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "quality"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), weights))], ["doc_id", "quality"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", utf8("text").alias("text")).mapInArrow(run, f"doc_id {kind}, quality double")
     return scored.withColumn("kept", F.col("quality") >= threshold)
 
 
-def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that the classifier rejects."""
-    return keep_ids(docs, score_quality(docs, **options).filter("kept").select("doc_id"))
+def drop_low_quality(docs: DataFrame, threshold: float = 0.5, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """``docs`` without the rows that the classifier rejects, judged as by ``score_quality``.
+
+    Every row is judged by its own text, also with a null or repeated id. Null and empty texts go.
+    """
+    weights, text = train(docs, training_rows), docs.columns.index("text")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(text).cast(pa.binary()), weights) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -180,4 +180,5 @@ def read_pages(archives: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return archives.select("path").repartition("path").mapInArrow(run, schema)
+    # With a count of its own, the list is not merged into few tasks, however short it is.
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(run, schema)

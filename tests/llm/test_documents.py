@@ -71,6 +71,34 @@ def test_filters_return_the_columns_they_were_given(strange, step):
     assert step(strange.limit(0)).count() == 0
 
 
+def test_filters_judge_rows_not_ids(spark):
+    def kept(step, *rows):
+        docs = spark.createDataFrame([(i, text, "en", "s", 0) for i, text in rows], SCHEMA)
+        return sorted(((r["doc_id"], r["text"]) for r in step(docs).collect()), key=str)
+
+    assert kept(exact_dedup.drop_duplicates, (5, "x"), (5, "y"), (3, "y")) == [(3, "y"), (5, "x")]
+    assert kept(exact_dedup.drop_duplicates, (None, "x"), (1, "x"), (None, "z"), (None, "z")) == [(1, "x"), (None, "z")]
+    assert kept(curriculum.mix, (1, ""), (1, "a b c"), (None, "d e f")) == [(1, "a b c"), (None, "d e f")]
+    good = [(i, prose(i)) for i in range(20)]
+    assert (1, "#") not in kept(quality_model.drop_low_quality, *good, (1, "#"), (1, None))
+    text = prose(0, 100)
+    near = near_duplicates.near_duplicate_groups(documents(spark, [text, text + " end"]).union(spark.createDataFrame([(0, None, "", "", 0)], SCHEMA)))
+    assert {r["component_id"] for r in near.collect()} == {0}
+
+
+def test_every_stage_takes_strange_rows(spark, strange, tmp_path):
+    from pyspark.sql import functions as F
+
+    for n, rows in enumerate((strange.withColumn("_row", F.lit(1)), strange.limit(0))):
+        docs = rows
+        for i, (name, stage) in enumerate(corpus_pipeline.STAGES):
+            docs.write.parquet(f"{tmp_path}/{n}{i}")
+            docs = stage(spark, spark.read.schema(docs.schema).parquet(f"{tmp_path}/{n}{i}"), str(tmp_path))
+            if i < 4:
+                assert docs.columns == rows.columns, name
+        assert (docs.count() > 0) == (n == 0)
+
+
 def test_exact_duplicates_match_sql(spark, odd):
     import duckdb
 
