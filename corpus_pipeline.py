@@ -42,7 +42,9 @@ def as_written(docs: DataFrame) -> DataFrame:
     Longer names come later, because file numbers get more digits when they need them.
     """
     name = F.col("_metadata.file_name")
-    order = {"_name_length": F.length(name), "_name": name, "_row": F.col("_metadata.row_index")}
+    # Longer than every column's name, so none is the same.
+    spare = "_" * max(map(len, docs.columns))
+    order = {f"{spare}1": F.length(name), f"{spare}2": name, f"{spare}3": F.col("_metadata.row_index")}
     return docs.select("*", *[c.alias(k) for k, c in order.items()]).repartitionByRange(*order).sortWithinPartitions(*order).drop(*order)
 
 
