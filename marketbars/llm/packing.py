@@ -11,11 +11,14 @@ from __future__ import annotations
 import functools
 import heapq
 import os
+import string
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -41,6 +44,7 @@ class WordEncoder:
 
     For tokenizers that drop white space and mark the last token of a word: there the ids of a
     text are the ids of its words in a row, and most words of a corpus have been seen before.
+    Where capitals and marks after a word do not change its ids, ``encode`` learns it once for all of them.
     """
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
@@ -55,48 +59,71 @@ class WordEncoder:
         self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.cached_words = cached_words
         self.known: dict[bytes, bytes] = {}
+        self.folds = self._can_fold()
+
+    def _can_fold(self) -> bool:
+        """Whether ids stay the same in lower case and with a space between a letter and a mark.
+
+        Added tokens are found in the text as it stands, so none may be a plain word or hold a mark.
+        """
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        if any(token.isalpha() or set(token) & set(MARKS + " ") for token in added):
+            return False
+        pairs = [(letter, mark) for letter in string.ascii_letters for mark in MARKS]
+        as_is, folded = self._ids([" ".join(a + b for a, b in pairs), " ".join(f"{a.lower()} {b}" for a, b in pairs)])
+        return np.array_equal(as_is, folded)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4") for e in encoded]
 
-    def _learn_plain(self, words: list[tuple[bytes, str, int]]) -> None:
+    def _learn_plain(self, words: list[bytes], texts: list[str]) -> None:
         """Encode many words as one text and cut the ids at the word ends, which cost far less."""
-        ids = self._ids([" ".join(text for _, text, _ in words)])[0]
+        ids = self._ids([" ".join(texts)])[0]
         last = np.flatnonzero(self.ends[ids])
-        upto = np.cumsum([parts for _, _, parts in words])
+        upto = np.cumsum([1 + (text[-1] in MARKS) for text in texts])
         if len(last) != upto[-1]:
-            for (word, _, _), own in zip(words, self._ids([text for _, text, _ in words])):
-                self.known[word] = own.tobytes()
+            self._learn_each(words, texts)
             return
-        data, cuts = ids.tobytes(), [0, *(4 * (last[upto - 1] + 1)).tolist()]
-        for (word, _, _), a, b in zip(words, cuts, cuts[1:]):
-            self.known[word] = data[a:b]
+        cuts = [0, *(4 * (last[upto - 1] + 1)).tolist()]
+        self.known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:]))))
+
+    def _learn_each(self, words: list[bytes], texts: list[str]) -> None:
+        self.known.update(zip(words, (ids.tobytes() for ids in self._ids(texts))))
 
     def learn(self, words: set[bytes]) -> None:
         new = words.difference(self.known)
         if len(self.known) + len(new) > self.cached_words:
             self.known.clear()
             new = words
-        plain, other = [], []
-        for word in new:
-            text = word.decode("utf-8", "replace")
-            letters = text.rstrip(MARKS)
-            if letters.isalpha():
-                plain.append((word, text, 1 + (len(letters) < len(text))))
-            else:
-                other.append((word, text))
-        for i in range(0, len(plain), 2000):
-            self._learn_plain(plain[i : i + 2000])
-        for (word, _), own in zip(other, self._ids([text for _, text in other])):
-            self.known[word] = own.tobytes()
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.split() for text in texts]
-        self.learn(set().union(*split))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        new = list(new)
+        # No word holds a line feed, so all are decoded at once.
+        texts = b"\n".join(new).decode("utf-8", "replace").split("\n")
+        plain = [text.rstrip(MARKS).isalpha() for text in texts]
+        plain_words, plain_texts = list(compress(new, plain)), list(compress(texts, plain))
+        for i in range(0, len(plain_words), 2000):
+            self._learn_plain(plain_words[i : i + 2000], plain_texts[i : i + 2000])
+        other = [not is_plain for is_plain in plain]
+        self._learn_each(list(compress(new, other)), list(compress(texts, other)))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, given as UTF-8 bytes, as little-endian unsigned 32-bit numbers."""
+        texts = texts.cast(pa.large_binary())
+        if self.folds:
+            texts = pc.replace_substring_regex(texts, pattern=f"([A-Za-z])([{MARKS}])", replacement=r"\1 \2")
+        split = pc.ascii_split_whitespace(texts.view(pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        if self.folds:
+            words = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
+        words = words.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, words))
+        unknown = [i for i, known in enumerate(ids) if known is None]
+        self.learn({words[i] for i in unknown})
+        for i in unknown:
+            ids[i] = self.known[words[i]]
+        in_text_order = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.large_binary()).take(coded.indices))
+        return pc.binary_join(in_text_order, pa.scalar(b"", pa.large_binary())).to_numpy(zero_copy_only=False).tolist()
 
 
 @functools.lru_cache(maxsize=1)
@@ -150,7 +177,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], encoder: WordEncoder, end_id: int
         for i in range(0, batch.num_rows, 256):
             part = batch.slice(i, 256)
             ids += part.column(0).to_pylist()
-            for data in encoder.encode(part.column(1).to_pylist()):
+            for data in encoder.encode(part.column(1)):
                 coded.append(data + end)
                 size += len(coded[-1]) // 4
             if size >= CHUNK_TOKENS:

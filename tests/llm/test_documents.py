@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import json
 import os
 import random
 import re
@@ -9,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -213,6 +215,31 @@ def test_packing_keeps_every_token_once(spark):
     assert used.max() <= packing.LENGTH and (packing.LENGTH - used).sum() < packing.LENGTH
 
 
+@pytest.mark.parametrize("case_matters", [False, True])
+def test_words_are_encoded_once_whatever_their_case_and_marks(case_matters):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = json.load(file)
+    if case_matters:
+        definition["normalizer"] = None
+    definition = json.dumps(definition)
+    tokenizer, encoder = Tokenizer.from_str(definition), packing.WordEncoder(definition)
+
+    def check(texts):
+        got = encoder.encode(pa.array([text.encode() for text in texts]))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in got] == expected
+
+    check(["The end. the END, the end", "", "End; THE"])
+    if not case_matters:
+        assert set(encoder.known) - {b""} == {b"the", b"end", b".", b",", b";"}
+    # Corrupted on purpose: control strings, combining marks and lone punctuation, put together at random.
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "H\u0331", "\u0301", "\u0130", "\u03a3", "'S", ").", "...", "e.g.", "A", "b", "\xc9", "7", "\x1c", "\xa0", " ", "\n", "\x0b"]
+    rng = random.Random(6)
+    check(["".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(2000)])
+
+
 def test_packed_sequences_follow_the_order_of_the_files(spark, tmp_path):
     docs = documents(spark, [prose(i, 20 + 10 * i) for i in range(80)])
     docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
